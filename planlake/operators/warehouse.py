@@ -515,7 +515,8 @@ def check_warehouse_constraints(wh: dict[str, DataFrame]) -> DataFrame:
 
 
 def build_warehouse(plans: DataFrame, previous: dict[str, DataFrame] | None = None, dim_plan_mode: str = "insert",
-                    as_of: dt.date | None = None, to_load: DataFrame | None = None) -> dict[str, DataFrame]:
+                    as_of: dt.date | None = None, to_load: DataFrame | None = None,
+                    keep_old_facts: bool = True) -> dict[str, DataFrame]:
     """All warehouse tables after loading ``plans`` on top of ``previous`` (or empty tables).
 
     Returns lazily evaluated DataFrames plus ``rejects`` (plans that could not
@@ -545,9 +546,11 @@ def build_warehouse(plans: DataFrame, previous: dict[str, DataFrame] | None = No
 
     # Facts are replaced per plan key: a reload replaces a plan's facts, while facts
     # of an expired history version stay on that version's key.
-    fact_plan = replace_facts(prev.get("fact_plan_costs"), build_fact_plan_costs(ok, dim_plan), ["plan_key"])
+    old_facts = prev.get("fact_plan_costs") if keep_old_facts else None
+    old_svc_facts = prev.get("fact_service_costs") if keep_old_facts else None
+    fact_plan = replace_facts(old_facts, build_fact_plan_costs(ok, dim_plan), ["plan_key"])
     rep_links = services.join(ok.select("doc_id"), "doc_id", "left_semi")
-    fact_svc = replace_facts(prev.get("fact_service_costs"), build_fact_service_costs(rep_links, ok, dim_plan, svc), ["plan_key"])
+    fact_svc = replace_facts(old_svc_facts, build_fact_service_costs(rep_links, ok, dim_plan, svc), ["plan_key"])
     daily = agg_daily_plan_costs(fact_plan)
     monthly = agg_monthly_service_costs(fact_svc, fact_plan)
     return {
