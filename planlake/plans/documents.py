@@ -51,3 +51,11 @@ def append_plan_services(spark: SparkSession, root: str) -> DataFrame:
 def delete_plans(spark: SparkSession, root: str) -> DataFrame:
     store = _store(spark, root)
     return D.delete_plans(D.apply_plan_requests(_requests(spark, root, ["DELETE"]), store), store)
+
+
+# ---------------------------------------------------------------- DuckDB statements of the results
+
+FINGERPRINT_PLANS_SQL = """
+SELECT doc_id, '"' || lower(hex(octet_length(encode(doc)))) || '-' || substr(to_base64(unhex(sha1(doc))), 1, 27) || '"' AS tag
+FROM plan_docs
+"""

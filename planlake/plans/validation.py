@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlake.operators import validation as Q
+from planlake.plans import sql_text as S
 from planlake.sources.changes import conform_legacy_plans as _conform_legacy
 from planlake.sources.changes import read_changes
 from planlake.sources.plans import read_plans, read_table
@@ -62,3 +63,21 @@ def validation_statistics(spark: SparkSession, root: str) -> DataFrame:
 
 def collection_checks(spark: SparkSession, root: str) -> DataFrame:
     return Q.collection_checks(read_plans(spark, root))
+
+
+# ---------------------------------------------------------------- DuckDB statements of the results
+
+_COMPLETE = " AND ".join(
+    f"coalesce({S.text('j', path)}, '') <> ''" for path in ("$.objectId", "$.planType", "$._org")
+)
+COLLECTION_CHECKS_SQL = f"""
+WITH {S.PLANS},
+c AS (SELECT count(*) AS total,
+             count(*) FILTER (WHERE {_COMPLETE}) AS complete,
+             count(*) FILTER (WHERE {S.zero(S.number("j", "$.planCostShares.deductible"))} >= 0) AS valid
+      FROM plans)
+SELECT 'COMPLETENESS' AS check_type, total, complete AS passed, total - complete AS failed,
+       CASE WHEN total = complete THEN 'PASSED' ELSE 'FAILED' END AS status FROM c
+UNION ALL
+SELECT 'VALIDITY', total, valid, total - valid, CASE WHEN total = valid THEN 'PASSED' ELSE 'FAILED' END FROM c
+"""

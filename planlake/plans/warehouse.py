@@ -16,6 +16,7 @@ from planlake.functions import hash_key, non_empty, nz, parse_date, z
 from planlake.operators import analytics as A
 from planlake.operators import views as V
 from planlake.operators import warehouse as W
+from planlake.plans import sql_text as S
 from planlake.plans.warehouse_load import load_warehouse
 from planlake.schemas import PLAN
 from planlake.session import new_run_dir
@@ -231,3 +232,21 @@ def recent_audit_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def recent_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     return V.recent_quality_checks(read_table(spark, root, "quality_check_log"), limit=5)
+
+
+# ---------------------------------------------------------------- DuckDB statements of the results
+
+RECENT_AUDIT_RUNS_SQL = """
+SELECT * FROM etl_audit_log ORDER BY start_time DESC, audit_id DESC LIMIT 50
+"""
+
+RECENT_QUALITY_CHECKS_SQL = """
+SELECT * FROM quality_check_log ORDER BY execution_time DESC, check_id DESC LIMIT 5
+"""
+
+HASH_PLAN_KEYS_SQL = f"""
+WITH {S.PLANS}
+SELECT doc_id, substr(md5(concat_ws('|', coalesce({S.text("j", "$.objectId")}, 'None'),
+       coalesce({S.text("j", "$.planType")}, 'None'), coalesce({S.text("j", "$._org")}, 'None'))), 1, 16) AS hash_key
+FROM plans
+"""
