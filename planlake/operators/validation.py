@@ -309,6 +309,17 @@ def plan_rule_results(plans: DataFrame, as_of: dt.date, extra_rules: Sequence[Co
     return rule_results(plans, as_of, extra_rules).select("doc_id", F.inline("rules"))
 
 
+def _category_counts(rules: Column, category: str) -> Column:
+    def count(pred):
+        return F.size(F.filter(rules, lambda x: (x["category"] == category) & pred(x)))
+
+    return F.struct(
+        count(lambda x: F.coalesce(x["passed"], F.lit(False))).alias("passed"),
+        count(lambda x: (x["passed"] == F.lit(False)) & (x["severity"] != "medium")).alias("failed"),
+        count(lambda x: (x["passed"] == F.lit(False)) & (x["severity"] == "medium")).alias("warnings"),
+    )
+
+
 def validate_plans(plans: DataFrame, as_of: dt.date, extra_rules: Sequence[Column] = ()) -> DataFrame:
     """Per-plan verdict: failed (a critical or high rule failed), else error (a rule could
     not be evaluated), else warning (a medium rule failed), else passed; with counts,
@@ -320,16 +331,7 @@ def validate_plans(plans: DataFrame, as_of: dt.date, extra_rules: Sequence[Colum
     passed = F.filter(rules, lambda x: F.coalesce(x["passed"], F.lit(False)))
     errored = F.exists(rules, lambda x: x["passed"].isNull())
     cats = sorted({"completeness", "validity", "consistency", "uniqueness", "timeliness"})
-    per_cat = F.struct(
-        *[
-            F.struct(
-                F.size(F.filter(rules, lambda x, c=c: (x["category"] == c) & F.coalesce(x["passed"], F.lit(False)))).alias("passed"),
-                F.size(F.filter(rules, lambda x, c=c: (x["category"] == c) & (x["passed"] == F.lit(False)) & (x["severity"] != "medium"))).alias("failed"),
-                F.size(F.filter(rules, lambda x, c=c: (x["category"] == c) & (x["passed"] == F.lit(False)) & (x["severity"] == "medium"))).alias("warnings"),
-            ).alias(c)
-            for c in cats
-        ]
-    )
+    per_cat = F.struct(*[_category_counts(rules, c).alias(c) for c in cats])
     return r.select(
         "doc_id",
         F.when(F.size(failed) > 0, F.lit("failed"))
