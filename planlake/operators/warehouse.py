@@ -514,57 +514,100 @@ def check_warehouse_constraints(wh: dict[str, DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------- the whole warehouse
 
 
+class Warehouse(dict):
+    """Warehouse tables built on first use, so a report pays only for the tables it reads."""
+
+    def __init__(self, builders: dict):
+        super().__init__()
+        self._builders = builders
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in self._builders:
+            raise KeyError(name)
+        value = self._builders[name]()
+        self[name] = value
+        return value
+
+    def __contains__(self, name: object) -> bool:
+        return name in self._builders
+
+    def names(self) -> list[str]:
+        return list(self._builders)
+
+
 def build_warehouse(plans: DataFrame, previous: dict[str, DataFrame] | None = None, dim_plan_mode: str = "insert",
                     as_of: dt.date | None = None, to_load: DataFrame | None = None,
-                    keep_old_facts: bool = True) -> dict[str, DataFrame]:
+                    keep_old_facts: bool = True) -> Warehouse:
     """All warehouse tables after loading ``plans`` on top of ``previous`` (or empty tables).
 
-    Returns lazily evaluated DataFrames plus ``rejects`` (plans that could not
-    load, with their reasons) and ``to_load`` (every plan with its outcome).
+    Tables are built lazily on first access; ``to_load`` holds every plan with
+    its reject reason (null when it loads).  The flattened plans and their links
+    are cached because several tables read them.
     """
     spark = plans.sparkSession
     prev = previous or {}
-    all_flat = flatten_plans(plans)
-    services = explode_plan_services(plans)
-    if to_load is None:
-        to_load = plans_to_load(plans)
-    ok = loadable(to_load)
-
-    orgs = upsert_organizations(prev.get("dim_organization", seed_organizations(spark)), all_flat)
-    types = upsert_plan_types(prev.get("dim_plan_type", seed_plan_types(spark)), all_flat)
-    svc = upsert_services(prev.get("dim_service"), services)
-    dates = extend_calendar(prev.get("dim_date", build_calendar(spark)), all_flat.select(F.col("creation_date").alias("date_value")))
-    old_dim = prev.get("dim_plan")
-    if dim_plan_mode == "insert":
-        dim_plan = load_dim_plan_insert(old_dim, ok, types, orgs)
-    elif dim_plan_mode == "scd1":
-        dim_plan = load_dim_plan_insert(None, ok, types, orgs) if old_dim is None else load_dim_plan_scd1(old_dim, ok, types, orgs)
-    elif dim_plan_mode == "scd2":
-        dim_plan = load_dim_plan_scd2(old_dim, ok, types, orgs, as_of or dt.date.today())
-    else:
+    cache: dict[str, DataFrame] = {}
+
+    def once(name, make):
+        def get():
+            if name not in cache:
+                cache[name] = make()
+            return cache[name]
+        return get
+
+    all_flat = once("flat", lambda: flatten_plans(plans).persist())
+    services = once("services", lambda: explode_plan_services(plans).persist())
+    staged = once("to_load", lambda: (to_load if to_load is not None else plans_to_load(plans)).persist())
+    ok = once("ok", lambda: loadable(staged()))
+
+    orgs = once("orgs", lambda: upsert_organizations(prev.get("dim_organization", seed_organizations(spark)), all_flat()))
+    types = once("types", lambda: upsert_plan_types(prev.get("dim_plan_type", seed_plan_types(spark)), all_flat()))
+    svc = once("svc", lambda: upsert_services(prev.get("dim_service"), services()))
+    dates = once("dates", lambda: extend_calendar(
+        prev.get("dim_date", build_calendar(spark)), all_flat().select(F.col("creation_date").alias("date_value"))
+    ))
+
+    def make_dim_plan():
+        old_dim = prev.get("dim_plan")
+        if dim_plan_mode == "insert":
+            return load_dim_plan_insert(old_dim, ok(), types(), orgs())
+        if dim_plan_mode == "scd1":
+            if old_dim is None:
+                return load_dim_plan_insert(None, ok(), types(), orgs())
+            return load_dim_plan_scd1(old_dim, ok(), types(), orgs())
+        if dim_plan_mode == "scd2":
+            return load_dim_plan_scd2(old_dim, ok(), types(), orgs(), as_of or dt.date.today())
+        raise ValueError(f"unknown dim_plan mode {dim_plan_mode!r}")
+
+    if dim_plan_mode not in ("insert", "scd1", "scd2"):
         raise ValueError(f"unknown dim_plan mode {dim_plan_mode!r}")
+    dim_plan = once("dim_plan", make_dim_plan)
 
     # Facts are replaced per plan key: a reload replaces a plan's facts, while facts
     # of an expired history version stay on that version's key.
     old_facts = prev.get("fact_plan_costs") if keep_old_facts else None
     old_svc_facts = prev.get("fact_service_costs") if keep_old_facts else None
-    fact_plan = replace_facts(old_facts, build_fact_plan_costs(ok, dim_plan), ["plan_key"])
-    rep_links = services.join(ok.select("doc_id"), "doc_id", "left_semi")
-    fact_svc = replace_facts(old_svc_facts, build_fact_service_costs(rep_links, ok, dim_plan, svc), ["plan_key"])
-    daily = agg_daily_plan_costs(fact_plan)
-    monthly = agg_monthly_service_costs(fact_svc, fact_plan)
-    return {
-        "dim_organization": orgs,
-        "dim_plan_type": types,
-        "dim_service": svc,
-        "dim_date": dates,
-        "dim_plan": dim_plan,
-        "fact_plan_costs": fact_plan,
-        "fact_service_costs": fact_svc,
-        "agg_daily_plan_costs": daily,
-        "agg_monthly_service_costs": monthly,
-        "to_load": to_load,
-    }
+    fact_plan = once("fact_plan", lambda: replace_facts(old_facts, build_fact_plan_costs(ok(), dim_plan()), ["plan_key"]))
+
+    def make_fact_svc():
+        rep_links = services().join(ok().select("doc_id"), "doc_id", "left_semi")
+        return replace_facts(old_svc_facts, build_fact_service_costs(rep_links, ok(), dim_plan(), svc()), ["plan_key"])
+
+    fact_svc = once("fact_svc", make_fact_svc)
+    return Warehouse(
+        {
+            "dim_organization": orgs,
+            "dim_plan_type": types,
+            "dim_service": svc,
+            "dim_date": dates,
+            "dim_plan": dim_plan,
+            "fact_plan_costs": fact_plan,
+            "fact_service_costs": fact_svc,
+            "agg_daily_plan_costs": lambda: agg_daily_plan_costs(fact_plan()),
+            "agg_monthly_service_costs": lambda: agg_monthly_service_costs(fact_svc(), fact_plan()),
+            "to_load": staged,
+        }
+    )
 
 
 def plan_history_from_changes(changes: DataFrame) -> DataFrame:
