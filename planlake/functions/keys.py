@@ -63,3 +63,29 @@ def assign_keys(existing: DataFrame | None, incoming: DataFrame, natural_key: li
     return numbered.crossJoin(F.broadcast(top)).withColumn(key_col, (F.col("__top") + F.col("__rank")).cast("bigint")).drop(
         "__top", "__rank"
     )
+
+
+def previous_in_key(df: DataFrame, key: str, order: list[str], cols: list[str]) -> DataFrame:
+    """Add ``__prev_<c>`` = value of ``c`` on the previous row of the same ``key`` in ``order``
+    (null on a key's first row), without putting all rows of one key in one task.
+
+    Rows are range-partitioned on ``(key, *order)``, so a key with many rows spans
+    several tasks.  Inside each (key, task) segment a window gives the previous row;
+    a segment's first row takes the last row of the nearest earlier segment of its
+    key, from a table with one row per segment.
+    """
+    shared_dir(df.sparkSession)
+    ranged = df.repartitionByRange(key, *order).withColumn("__task", F.spark_partition_id()).checkpoint(eager=True)
+    w = Window.partitionBy(key, "__task").orderBy(*order)
+    inner = ranged.select(
+        "*", *[F.lag(c).over(w).alias(f"__prev_{c}") for c in cols], F.row_number().over(w).alias("__pos")
+    )
+    last = ranged.groupBy(key, "__task").agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("__last"))
+    segments = Window.partitionBy(key).orderBy("__task")
+    carry = last.select(key, "__task", F.lag("__last").over(segments).alias("__carry"))
+    out = inner.join(carry, [key, "__task"], "left")
+    for c in cols:
+        out = out.withColumn(
+            f"__prev_{c}", F.when(F.col("__pos") == 1, F.col("__carry").getField(c)).otherwise(F.col(f"__prev_{c}"))
+        )
+    return out.drop("__task", "__pos", "__carry")

@@ -1,10 +1,9 @@
 """Plan events: encoding applied mutations, per-event metrics, and folding event
 histories into current state.
 
-The folding operators (``materialize_plans``, ``apply_queue_messages``,
-``latest_topic_documents``) are set-based: per plan they find the last create
-or delete with an aggregate and then pick, field by field, the last update
-after it.  Aggregates combine map-side, so a plan key holding a large share of
+The folding operator ``materialize_plans`` is set-based: per plan it finds the
+last create or delete with an aggregate and then picks, field by field, the
+last update after it.  Aggregates combine map-side, so a plan key holding a large share of
 the events does not end up sorted in one task.
 """
 
@@ -16,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlake.functions import non_empty, strip_bom, z
+from planlake.functions.keys import number_in_order, previous_in_key
 from planlake.schemas import PLAN
 from planlake.sources.events import TOPIC_A, TOPIC_ANALYTICS, TOPICS_B, TYPES_B, is_object, value_text
 
@@ -332,17 +332,15 @@ def live_plan_count(decoded: DataFrame) -> DataFrame:
     count after a create is the running sum of transitions up to it.
     """
     h = decoded.filter((F.col("dialect") == "A") & F.col("op").isin("create", "delete") & F.col("plan_id").isNotNull())
-    from pyspark.sql import Window
-
     order = ["timestamp", "partition", "offset"]
-    per_plan = Window.partitionBy("plan_id").orderBy(*order)
-    alive = (F.col("op") == "create").cast("int")
-    was = F.coalesce(F.lag(alive).over(per_plan), F.lit(0))
-    steps = h.select("plan_id", "partition", "offset", "timestamp", "op", (alive - was).alias("__d"))
-    from planlake.functions.keys import number_in_order
+    alive = h.select("plan_id", *order, "op", (F.col("op") == "create").cast("int").alias("__alive"))
+    # The previous create or delete of the same plan, found without a per-plan window.
+    steps = previous_in_key(alive, "plan_id", order, ["__alive"]).withColumn(
+        "__d", F.col("__alive") - F.coalesce(F.col("__prev___alive"), F.lit(0))
+    )
 
     # Running sum in global order without a single-task window: number the steps
-    # in order, sum per range task, then add the totals of all earlier tasks.
+    # in order, sum per block of consecutive numbers, then add the totals of all earlier blocks.
     numbered = number_in_order(steps, order, "__n")
     running = running_sum(numbered, "__n", "__d")
     return running.filter(F.col("op") == "create").select(

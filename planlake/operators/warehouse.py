@@ -23,12 +23,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlake.functions import date_key, day_name, month_name, non_empty, nz, parse_date, round_half_up, z
 from planlake.functions.joins import broadcast_if_small
-from planlake.functions.keys import assign_keys
+from planlake.functions.keys import assign_keys, number_in_order, previous_in_key
 from planlake.operators.analytics import explode_plan_services, flatten_plans
 from planlake.schemas import SEED_ORGANIZATION, SEED_PLAN_TYPES
 from planlake.sources.plans import representing_rows, superseded_flags
@@ -238,22 +238,32 @@ def scd2_versions(snapshots: DataFrame) -> DataFrame:
     """Plan versions from an ordered history of snapshots.
 
     ``snapshots``: ``plan_id, seq, plan_type_code, org_id, effective_date``.  A
-    snapshot opens a new version when its (type, org) differs from the
-    previous one; versions expire when the next one takes effect.
+    snapshot opens a new version when its (type, org) differs from the previous
+    one; versions expire when the next one takes effect.  No step sorts one
+    plan's history in a single task: the previous snapshot comes from a
+    segmented scan, and versions are numbered once over (plan_id, seq), so a
+    plan's versions carry consecutive numbers and the next version is the row
+    numbered one higher.
     """
-    w = Window.partitionBy("plan_id").orderBy("seq")
-    prev = F.lag(F.struct("plan_type_code", "org_id")).over(w)
-    opened = snapshots.withColumn("__opens", prev.isNull() | ~prev.eqNullSafe(F.struct("plan_type_code", "org_id")))
-    versions = opened.filter("__opens")
-    wv = Window.partitionBy("plan_id").orderBy("seq")
-    return versions.select(
+    prev = previous_in_key(snapshots, "plan_id", ["seq"], ["plan_type_code", "org_id"])
+    before = F.struct(F.col("__prev_plan_type_code").alias("t"), F.col("__prev_org_id").alias("o"))
+    now = F.struct(F.col("plan_type_code").alias("t"), F.col("org_id").alias("o"))
+    first = F.col("__prev_plan_type_code").isNull() & F.col("__prev_org_id").isNull()
+    opened = prev.filter(first | ~before.eqNullSafe(now)).select("plan_id", "seq", "plan_type_code", "org_id", "effective_date")
+    numbered = number_in_order(opened, ["plan_id", "seq"], "__n")
+    starts = numbered.groupBy("plan_id").agg(F.min("__n").alias("__first"))
+    nxt = numbered.select(
+        F.col("plan_id").alias("__np"), (F.col("__n") - 1).alias("__n"), F.col("effective_date").alias("expiration_date")
+    )
+    rows = numbered.join(starts, "plan_id").join(nxt, (numbered["__n"] == nxt["__n"]) & (F.col("plan_id") == F.col("__np")), "left")
+    return rows.select(
         "plan_id",
-        F.row_number().over(wv).cast("int").alias("version"),
+        (numbered["__n"] - F.col("__first") + 1).cast("int").alias("version"),
         "plan_type_code",
         "org_id",
         "effective_date",
-        F.lead("effective_date").over(wv).alias("expiration_date"),
-        F.lead("seq").over(wv).isNull().alias("is_current"),
+        "expiration_date",
+        F.col("__np").isNull().alias("is_current"),
     )
 
 
@@ -281,8 +291,6 @@ def load_dim_plan_scd2(dim: DataFrame | None, plans: DataFrame, types: DataFrame
         F.lit(None).cast("date").alias("expiration_date"),
     )
     top = dim.agg(F.coalesce(F.max("plan_key"), F.lit(0)).alias("__top"))
-    from planlake.functions.keys import number_in_order
-
     opened = number_in_order(opened, ["plan_id"], "__r").crossJoin(F.broadcast(top))
     opened = opened.withColumn("plan_key", F.col("__top") + F.col("__r")).drop("__top", "__r")
     opened = _with_dim_keys(opened, types, orgs).select(*DIM_PLAN_COLS)

@@ -117,3 +117,15 @@ def test_odd_rows_do_not_break_parsing(spark):
     assert flat["d0001"].plan_id == "d0001" and flat["d0001"].total_cost == 0
     assert flat["d0003"].deductible == 0 and flat["d0003"].services_count == 1
     assert A.explode_plan_services(p).filter("doc_id = 'd0003'").first().service_id is None
+
+
+def test_previous_row_of_a_hot_key_spanning_tasks(spark):
+    from planlake.functions.keys import previous_in_key
+
+    rows = [("hot", i, i * 10) for i in range(3000)] + [(f"k{j}", i, j + i) for j in range(50) for i in range(3)]
+    df = spark.createDataFrame(rows, "k string, o long, v long")
+    got = {(r.k, r.o): r["__prev_v"] for r in previous_in_key(df, "k", ["o"], ["v"]).collect()}
+    expected = {}
+    for k, o, v in rows:
+        expected[(k, o)] = None if o == 0 else next(x[2] for x in rows if x[0] == k and x[1] == o - 1)
+    assert got == expected

@@ -119,3 +119,19 @@ def test_consumer_counts_survive_restart(spark, sf01, tmp_path):
     streamed = state.latest(spark, "counts").first()
     batch = E.consumer_stats(spark.read.parquet(f"{sf01}/plan_events.parquet")).first()
     assert streamed == batch
+
+
+def test_live_count_matches_record_by_record_count(spark, sf01):
+    records = spark.read.parquet(f"{sf01}/plan_events.parquet")
+    decoded = decode_plan_events(records)
+    got = {(r.partition, r.offset): (r.plan_id, r.live_count) for r in E.live_plan_count(decoded).collect()}
+    rows = decoded.filter("dialect = 'A' AND op IN ('create', 'delete') AND plan_id IS NOT NULL").select(
+        "timestamp", "partition", "offset", "op", "plan_id").collect()
+    live, expected = set(), {}
+    for r in sorted(rows, key=lambda r: (r.timestamp, r.partition, r.offset)):
+        if r.op == "create":
+            live.add(r.plan_id)
+            expected[(r.partition, r.offset)] = (r.plan_id, len(live))
+        else:
+            live.discard(r.plan_id)
+    assert got == expected
