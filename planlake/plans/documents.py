@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlake.operators import documents as D
+from planlake.plans.requests_job import apply_requests_job
+from planlake.session import new_run_dir
 from planlake.sources.plans import read_table
 
 
@@ -31,7 +33,11 @@ def changed_plans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_plan_requests(spark: SparkSession, root: str) -> DataFrame:
-    return D.apply_plan_requests(_requests(spark, root), _store(spark, root)).select("request_id", "outcome")
+    """Apply the whole request batch, write the new store version, change log, queue
+    messages and broker records, and return each request's outcome."""
+    out = new_run_dir(spark, "plan-requests")
+    apply_requests_job(_requests(spark, root), _store(spark, root), out)
+    return spark.read.parquet(f"{out}/outcomes").select("request_id", "outcome")
 
 
 def insert_plans(spark: SparkSession, root: str) -> DataFrame:

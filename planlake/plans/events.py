@@ -15,6 +15,7 @@ from planlake.schemas import QUEUE_MESSAGE
 from planlake.sources.changes import CHANGE_OPS, export_to_api_text, read_changes
 from planlake.sources.events import decode_plan_events as _decode
 from planlake.sources.events import read_records
+from planlake.session import new_run_dir
 from planlake.sources.plans import read_plans, read_table
 
 
@@ -34,16 +35,30 @@ def _applied_changes(spark: SparkSession, root: str) -> DataFrame:
     return D.change_log(D.apply_plan_requests(req, store))
 
 
+def _written_changes(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """The batch's change log, written once under ``out`` and read back."""
+    _applied_changes(spark, root).write.parquet(f"{out}/changes")
+    return spark.read.parquet(f"{out}/changes")
+
+
 def publish_plan_events(spark: SparkSession, root: str) -> DataFrame:
-    return E.encode_plan_events(_applied_changes(spark, root)).select(
-        "request_id", "topic", "key", "event_type", "services_count"
-    )
+    """Dialect-A messages of the batch's applied mutations, written to a file sink with
+    the broker's columns; returns the messages' request, topic, key and type."""
+    out = new_run_dir(spark, "plan-topic")
+    messages = E.encode_plan_events(_written_changes(spark, root, out))
+    E.write_messages(E.to_broker_records(messages), "parquet", path=f"{out}/plan_topic")
+    return messages.select("request_id", "topic", "key", "event_type", "services_count")
 
 
 def encode_snapshot_events(spark: SparkSession, root: str) -> DataFrame:
-    return E.encode_snapshot_events(_applied_changes(spark, root)).select(
-        "request_id", "type", "object_id", "b_topic", "b_event_type"
-    )
+    """Queue messages and dialect-B messages of the applied mutations, both written."""
+    out = new_run_dir(spark, "snapshot-events")
+    snapshot = E.encode_snapshot_events(_written_changes(spark, root, out))
+    queue = snapshot.select(F.col("request_id").alias("delivery_id"), F.col("queue_body").alias("body"))
+    E.write_messages(queue, "parquet", path=f"{out}/index_queue")
+    b = E.to_broker_records(snapshot, topic="b_topic", key="b_key", value="b_value", headers=None)
+    E.write_messages(b, "parquet", path=f"{out}/plan_topics_b")
+    return snapshot.select("request_id", "type", "object_id", "b_topic", "b_event_type")
 
 
 def encode_analytics_events(spark: SparkSession, root: str) -> DataFrame:
