@@ -97,7 +97,7 @@ def test_materialize_stream_equals_batch_across_restart(spark, sf01, tmp_path):
     for i in range(3, 6):
         (first / f"part-{i:03d}.parquet").write_bytes((src / f"part-{i:03d}.parquet").read_bytes())
     state = J.materialize_plans_stream(J.read_stream(spark, str(first), max_files=2), sink, ckpt)
-    streamed = state.latest(spark, "docs")
+    streamed = state.latest_bucketed(spark, "docs")
     batch = E.materialize_plans(decode_plan_events(spark.read.parquet(f"{sf01}/plan_events.parquet")))
     assert _rows(streamed, "plan_id") == _rows(batch, "plan_id")
 
@@ -107,7 +107,7 @@ def test_queue_stream_replays_leave_the_same_nodes(spark, sf01, tmp_path):
     _split(f"{sf01}/index_queue.parquet", src, 4)
     once = J.index_queue_stream(J.read_stream(spark, str(src), max_files=1), str(tmp_path / "a"), str(tmp_path / "ca"))
     whole = J.index_queue_stream(J.read_stream(spark, str(src)), str(tmp_path / "b"), str(tmp_path / "cb"))
-    assert _rows(once.latest(spark, "nodes"), "root_id") == _rows(whole.latest(spark, "nodes"), "root_id")
+    assert _rows(once.latest_bucketed(spark, "nodes"), "root_id") == _rows(whole.latest_bucketed(spark, "nodes"), "root_id")
 
 
 def test_consumer_counts_survive_restart(spark, sf01, tmp_path):
