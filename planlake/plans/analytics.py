@@ -185,3 +185,20 @@ WITH {S.PLANS}, rows AS ({PLAN_COST_ROWS_SQL.split("FROM plans")[0].split(chr(10
 s AS (SELECT avg(total_cost) AS m, stddev_pop(total_cost) AS sd FROM rows)
 SELECT rows.* FROM rows, s WHERE abs(total_cost - m) > 2 * sd
 """
+
+EXPLODE_PLAN_SERVICES_SQL = f"""
+WITH {S.PLANS}, {S.LINKS}
+SELECT doc_id, position, CASE WHEN coalesce({_ID}, '') <> '' THEN {_ID} ELSE doc_id END AS plan_id,
+       {S.text("l", "$.objectId")} AS link_id, {S.text("l", "$.linkedService.objectId")} AS service_id,
+       {S.nz(_L_NAME, 'Unknown')} AS service_name, {S.nz(S.text("l", "$.linkedService.objectType"), 'service')} AS service_type,
+       {_L_DED} AS deductible, {_L_COP} AS copay
+FROM links
+"""
+
+RECENT_PLANS_SQL = f"""
+WITH {S.PLANS}
+SELECT doc_id, {_ID} AS plan_id, {_TYPE} AS plan_type_name, {_ORG} AS org_name, {S.zero(_DED)} AS deductible,
+       {S.zero(_COP)} AS copay, {_DATE} AS creation_date, CAST({S.links_count('j')} AS INTEGER) AS services_count
+FROM plans WHERE {_DATE} IS NOT NULL
+ORDER BY creation_date DESC, plan_id ASC, doc_id ASC LIMIT 100
+"""

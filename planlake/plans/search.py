@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from planlake.functions import non_empty, strip_bom
 from planlake.operators import search as X
+from planlake.plans import sql_text as S
 from planlake.schemas import QUEUE_MESSAGE
 from planlake.sources.plans import PLAN_FIELDS, read_plans, read_table
 
@@ -68,3 +69,42 @@ def search_nodes_by_name(spark: SparkSession, root: str) -> DataFrame:
 def related_nodes(spark: SparkSession, root: str) -> DataFrame:
     nodes = X.shred_plans(read_plans(spark, root))
     return X.related_nodes(nodes).select("root_id", "object_id", "relation")
+
+
+# ---------------------------------------------------------------- DuckDB statements of the results
+
+_REPRESENTING = f"""
+{S.PLANS},
+keyed AS (SELECT *, {S.text("j", "$.objectId")} AS oid FROM plans),
+rep AS (SELECT * FROM keyed WHERE coalesce(oid, '') <> ''
+        QUALIFY row_number() OVER (PARTITION BY oid ORDER BY written_at DESC, doc_id DESC) = 1)
+"""
+
+PLAN_SEARCH_DOCS_SQL = f"""
+WITH {_REPRESENTING}
+SELECT oid AS plan_id, {S.text("j", "$.planType")} AS plan_type, {S.text("j", "$.creationDate")} AS creation_date,
+       {S.text("j", "$._org")} AS organization, {S.number("j", "$.planCostShares.deductible")} AS deductible,
+       {S.number("j", "$.planCostShares.copay")} AS copay, CAST({S.links_count("j")} AS INTEGER) AS services_count
+FROM rep
+"""
+
+SERVICE_SEARCH_DOCS_SQL = f"""
+WITH {_REPRESENTING},
+links AS (SELECT r.oid, CAST(e.key AS INTEGER) AS position, e.value AS l FROM rep r, json_each(r.j, '$.linkedPlanServices') e
+          WHERE json_type(r.j, '$.linkedPlanServices') = 'ARRAY')
+SELECT oid AS parent_id, position, {S.text("l", "$.linkedService.name")} AS service_name,
+       {S.text("l", "$.linkedService.objectId")} AS service_id, {S.number("l", "$.planserviceCostShares.copay")} AS service_copay,
+       {S.number("l", "$.planserviceCostShares.deductible")} AS service_deductible
+FROM links WHERE json_type(l, '$.linkedService') = 'OBJECT'
+"""
+
+COLLECT_OBJECT_IDS_SQL = f"""
+WITH {S.PLANS}, {S.LINKS},
+ids AS (
+  SELECT doc_id, {S.text("j", "$.objectId")} AS object_id FROM plans
+  UNION ALL SELECT doc_id, {S.text("j", "$.planCostShares.objectId")} FROM plans
+  UNION ALL SELECT doc_id, {S.text("l", "$.objectId")} FROM links
+  UNION ALL SELECT doc_id, {S.text("l", "$.linkedService.objectId")} FROM links
+  UNION ALL SELECT doc_id, {S.text("l", "$.planserviceCostShares.objectId")} FROM links)
+SELECT DISTINCT doc_id, object_id FROM ids WHERE coalesce(object_id, '') <> ''
+"""

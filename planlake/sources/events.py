@@ -91,3 +91,20 @@ def decode_plan_events(records: DataFrame) -> DataFrame:
         "a",
         "b",
     )
+
+
+def read_events(spark: SparkSession, fmt: str, topics: list[str] | None = None, path: str | None = None,
+                **options: str) -> DataFrame:
+    """Subscribe to the plan topics as a stream.
+
+    ``fmt="kafka"`` subscribes with headers included and, unless told otherwise,
+    starts at the latest offsets, as the platform's consumers do; any other
+    format streams files that carry the broker's columns from ``path``.
+    """
+    reader = spark.readStream.format(fmt)
+    if fmt == "kafka":
+        opts = {"subscribe": ",".join(topics or [TOPIC_A, *TOPICS_B]), "includeHeaders": "true", "startingOffsets": "latest"}
+        opts.update(options)
+        return reader.options(**opts).load()
+    sample = spark.read.format(fmt).options(**options).load(path)
+    return reader.schema(sample.schema).options(**options).load(path)
