@@ -82,3 +82,63 @@ def test_plan_and_patch_bodies_match_python(spark, sf01):
         got = {r.request_id: r.error_count for r in op(bodies).collect()}
         want = {r.request_id: check(r.body, spec, allowed) for r in bodies.collect()}
         assert got == want
+
+
+def _tag(text):
+    import base64
+    import hashlib
+
+    raw = text.encode("utf-8")
+    return '"' + format(len(raw), "x") + "-" + base64.b64encode(hashlib.sha1(raw).digest()).decode()[:27] + '"'
+
+
+def test_request_outcomes_match_python(spark, sf01):
+    from planlake.operators import documents as D
+
+    req = spark.read.parquet(f"{sf01}/plan_requests.parquet")
+    docs = spark.read.parquet(f"{sf01}/plan_docs.parquet").select("doc_id", "doc", "written_at")
+    stored = {}
+    for r in sorted(docs.collect(), key=lambda r: (r.written_at, r.doc_id)):
+        try:
+            oid = json.loads(r.doc).get("objectId")
+        except ValueError:
+            oid = None
+        if isinstance(oid, str) and oid:
+            stored[oid] = r.doc
+    rows = sorted(req.collect(), key=lambda r: r.request_id)
+    keyed = []
+    for r in rows:
+        key, ok = r.plan_id, True
+        if r.method in ("POST", "PUT", "PATCH"):
+            spec, allowed = (PATCH, list(PATCH)) if r.method == "PATCH" else (PLAN, None)
+            ok = r.body is not None and check(r.body, spec, allowed) == 0
+            if r.method == "POST":
+                try:
+                    body = json.loads(r.body[1:] if r.body and r.body.startswith("﻿") else (r.body or ""))
+                    key = body.get("objectId") if isinstance(body, dict) and isinstance(body.get("objectId"), str) else None
+                except ValueError:
+                    key = None
+        key = key or None
+        keyed.append((r, key, ok and key is not None and r.method in ("POST", "PUT", "PATCH", "DELETE", "GET")))
+    first = {}
+    for r, key, valid in keyed:
+        if valid:
+            first.setdefault(key, r.request_id)
+    want = {}
+    for r, key, valid in keyed:
+        if not valid:
+            want[r.request_id] = "invalid"
+        elif first[key] != r.request_id:
+            want[r.request_id] = "deferred"
+        elif r.method == "POST":
+            want[r.request_id] = "exists" if key in stored else "created"
+        elif key not in stored:
+            want[r.request_id] = "not_found"
+        elif r.method in ("PUT", "PATCH"):
+            want[r.request_id] = "ok" if r.client_tag == _tag(stored[key]) else "precondition_failed"
+        elif r.method == "GET":
+            want[r.request_id] = "not_modified" if r.client_tag == _tag(stored[key]) else "ok"
+        else:
+            want[r.request_id] = "deleted"
+    got = {r.request_id: r.outcome for r in D.apply_plan_requests(req, docs).collect()}
+    assert got == want
