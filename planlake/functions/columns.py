@@ -1,8 +1,8 @@
 """Scalar column helpers.
 
 Everything here builds a Spark ``Column`` from built-in functions, so it stays
-inside whole-stage code generation.  Plans come from a JavaScript API where an
-empty string counts as missing; ``nz`` and ``non_empty`` carry that rule.
+inside whole-stage code generation.  Plan documents treat an empty string as
+missing; ``nz`` and ``non_empty`` carry that rule.
 """
 
 from __future__ import annotations

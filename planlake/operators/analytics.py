@@ -1,6 +1,6 @@
 """Cost and service reports over plan documents.
 
-Two conventions live side by side, as in the platform these reports come from:
+Two conventions live side by side on purpose:
 the batch statistics (``cost_stats_by_type``, ``service_frequency``,
 ``cost_anomalies_by_type``, ``monthly_metrics``) follow SQL null semantics, so a
 missing cost makes the plan's total null and aggregates skip it; the dashboard

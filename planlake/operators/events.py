@@ -159,7 +159,7 @@ def write_messages(records: DataFrame, fmt: str, **options: str) -> str:
             writer = writer.mode("append")
         writer.save()
         return "written"
-    except Exception as exc:  # the publish is best effort, as in the API it serves
+    except Exception as exc:  # publishing is best effort: the caller gets the reason
         return f"failed: {type(exc).__name__}: {str(exc)[:200]}"
 
 

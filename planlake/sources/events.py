@@ -98,7 +98,7 @@ def read_events(spark: SparkSession, fmt: str, topics: list[str] | None = None,
     """Subscribe to the plan topics as a stream.
 
     ``fmt="kafka"`` subscribes with headers included and, unless told otherwise,
-    starts at the latest offsets, as the platform's consumers do; any other
+    starts at the latest offsets (only new events count); any other
     format streams files that carry the broker's columns from ``path``.
     """
     reader = spark.readStream.format(fmt)
