@@ -469,10 +469,6 @@ def _violations(table: str, rule: str, count: Column, df: DataFrame) -> DataFram
     return df.agg(count.alias("violations")).select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
 
 
-def _not_null(table: str, df: DataFrame, col: str) -> DataFrame:
-    return _violations(table, f"not_null:{col}", F.count_if(F.col(col).isNull()), df)
-
-
 def _unique(table: str, df: DataFrame, col: str) -> DataFrame:
     dup = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1")
     return _violations(table, f"unique:{col}", F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint"), dup)
@@ -483,9 +479,19 @@ def _foreign(table: str, df: DataFrame, col: str, dim: DataFrame, dim_col: str)
     return _violations(table, f"foreign_key:{col}", F.count(F.lit(1)), missing)
 
 
+def _not_nulls(table: str, df: DataFrame, cols: list[str]) -> DataFrame:
+    """All not-null rules of one table from a single pass over it."""
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+    pairs = [F.struct(F.lit(f"not_null:{c}").alias("rule"), F.col(c).alias("violations")) for c in cols]
+    return counts.select(F.inline(F.array(*pairs))).select(F.lit(table).alias("table_name"), "rule", "violations")
+
+
 def check_warehouse_constraints(wh: dict[str, DataFrame]) -> DataFrame:
-    """Key, uniqueness, not-null and foreign-key violations, one row per broken rule."""
-    parts: list[DataFrame] = []
+    """Key, uniqueness, not-null and foreign-key violations, one row per broken rule.
+
+    Not-null rules take one pass per table; each uniqueness and foreign-key rule
+    is one aggregate or anti join.
+    """
     keyed = {
         "dim_organization": ["org_key", "org_id"],
         "dim_plan_type": ["plan_type_key", "plan_type_code"],
@@ -495,11 +501,11 @@ def check_warehouse_constraints(wh: dict[str, DataFrame]) -> DataFrame:
         "fact_plan_costs": ["fact_plan_cost_key"],
         "fact_service_costs": ["fact_service_cost_key"],
     }
+    parts: list[DataFrame] = []
     for table, cols in keyed.items():
-        for col in cols:
-            parts.append(_not_null(table, wh[table], col))
-            parts.append(_unique(table, wh[table], col))
-    parts.append(_not_null("dim_plan", wh["dim_plan"], "plan_id"))
+        required = cols + (["plan_id"] if table == "dim_plan" else [])
+        parts.append(_not_nulls(table, wh[table], required))
+        parts.extend(_unique(table, wh[table], col) for col in cols)
     for table, col, dim, dim_col in [
         ("dim_plan", "plan_type_key", "dim_plan_type", "plan_type_key"),
         ("dim_plan", "org_key", "dim_organization", "org_key"),

@@ -69,3 +69,23 @@ def test_split_rejects_marks_superseded_rows(spark):
     assert out == {"d0001": (False, True), "d0002": (False, False), "d0003": (True, False)}
     fact = W.build_warehouse(p)["fact_plan_costs"].filter(F.col("plan_id") == "p-000001").first()
     assert float(fact.deductible) == 2.0
+
+
+def test_constraint_report_catches_broken_rows(spark):
+    built = W.build_warehouse(plans(spark, docs()))
+    wh = {name: built[name] for name in built.names()}
+    # Made up for the test: a repeated org key, a fact whose plan has no dimension row, a null plan id.
+    wh["dim_organization"] = wh["dim_organization"].unionByName(wh["dim_organization"].limit(1))
+    wh["fact_plan_costs"] = wh["fact_plan_costs"].unionByName(
+        wh["fact_plan_costs"].filter(F.col("plan_id") == "p-000001").withColumn("plan_key", F.lit(999999).cast("bigint")).withColumn(
+            "fact_plan_cost_key", F.lit(999999).cast("bigint"))
+    )
+    wh["dim_plan"] = wh["dim_plan"].withColumn("plan_id", F.when(F.col("plan_key") == 1, F.lit(None)).otherwise(F.col("plan_id")))
+    found = {(r.table_name, r.rule): r.violations for r in W.check_warehouse_constraints(wh).collect()}
+    assert found[("dim_organization", "unique:org_key")] == 2
+    assert found[("dim_organization", "unique:org_id")] == 2
+    assert found[("fact_plan_costs", "foreign_key:plan_key")] == 1
+    assert found[("dim_plan", "not_null:plan_id")] == 1
+    checks = {r.check: r.issue_count for r in W.warehouse_checks(wh["dim_plan"], wh["fact_plan_costs"]).collect()}
+    # p-000004's deductible of 99,999,999.50 fits decimal(10,2) but is above the check's limit.
+    assert checks["orphan_facts"] == 1 and checks["cost_ranges"] == 1
