@@ -89,3 +89,28 @@ def test_constraint_report_catches_broken_rows(spark):
     checks = {r.check: r.issue_count for r in W.warehouse_checks(wh["dim_plan"], wh["fact_plan_costs"]).collect()}
     # p-000004's deductible of 99,999,999.50 fits decimal(10,2) but is above the check's limit.
     assert checks["orphan_facts"] == 1 and checks["cost_ranges"] == 1
+
+
+def test_fact_totals_equal_document_totals(spark, sf01):
+    from planlake.operators import analytics as A
+    from planlake.sources.plans import read_plans
+
+    p = read_plans(spark, sf01)
+    wh = W.build_warehouse(p)
+    loaded = W.loadable(W.plans_to_load(p))
+    doc_total = loaded.agg(F.sum(F.col("deductible") + F.col("copay"))).first()[0]
+    fact_total = wh["fact_plan_costs"].agg(F.sum("total_cost_shares")).first()[0]
+    assert float(fact_total) == doc_total
+    links = A.explode_plan_services(p).join(loaded.select("doc_id"), "doc_id", "left_semi").filter(
+        F.coalesce(F.col("service_id") != "", F.lit(False))
+    )
+    link_total = links.agg(F.sum(F.coalesce("deductible", F.lit(0.0)) + F.coalesce("copay", F.lit(0.0)))).first()[0]
+    assert float(wh["fact_service_costs"].agg(F.sum("total_service_cost")).first()[0]) == link_total
+
+
+def test_node_count_is_two_plus_three_per_link(spark):
+    from planlake.operators import search as X
+
+    docs = [plan(f"p-00000{i}", links=[link(f"l{i}-{j}", f"s{i}-{j}", "x", 1, 1) for j in range(i)]) for i in range(5)]
+    counts = {r.root_id: r["count"] for r in X.shred_plans(plans(spark, docs)).groupBy("root_id").count().collect()}
+    assert counts == {f"p-00000{i}": 2 + 3 * i for i in range(5)}
