@@ -16,18 +16,18 @@ from planlake.functions.keys import number_in_order
 
 
 def _types(wh: dict[str, DataFrame]) -> DataFrame:
-    return broadcast_if_small(wh["dim_plan_type"].select("plan_type_key", "plan_type_name"))
+    return broadcast_if_small(wh["dim_plan_type"]).select("plan_type_key", "plan_type_name")
 
 
 def _dates(wh: dict[str, DataFrame]) -> DataFrame:
-    d = wh["dim_date"]
-    return broadcast_if_small(d.select(F.col("date_key").alias("__dk"), "date_value", "year", "month", "month_name"))
+    d = broadcast_if_small(wh["dim_date"])
+    return d.select(F.col("date_key").alias("__dk"), "date_value", "year", "month", "month_name")
 
 
 def current_plans_analysis(wh: dict[str, DataFrame]) -> DataFrame:
     """Each current plan's cost fact with type name, organisation, creation date, year and month name."""
     plans = wh["dim_plan"].filter("is_current").select("plan_key", "plan_id", "plan_type_key", "org_key")
-    orgs = broadcast_if_small(wh["dim_organization"].select("org_key", "org_name"))
+    orgs = broadcast_if_small(wh["dim_organization"]).select("org_key", "org_name")
     facts = wh["fact_plan_costs"].select("plan_key", "creation_date_key", "deductible", "copay", "total_cost_shares")
     rows = (
         facts.join(plans, "plan_key")
@@ -50,7 +50,7 @@ def current_plans_analysis(wh: dict[str, DataFrame]) -> DataFrame:
 
 def service_cost_analysis(wh: dict[str, DataFrame]) -> DataFrame:
     """Per service name, category and plan type name (all plan versions): facts, averages, total."""
-    svc = broadcast_if_small(wh["dim_service"].select("service_key", "service_name", "service_category"))
+    svc = broadcast_if_small(wh["dim_service"]).select("service_key", "service_name", "service_category")
     plans = wh["dim_plan"].select("plan_key", "plan_type_key")
     facts = wh["fact_service_costs"].select("plan_key", "service_key", "deductible", "copay", "total_service_cost")
     rows = facts.join(svc, "service_key").join(plans, "plan_key").join(_types(wh), "plan_type_key")

@@ -198,8 +198,8 @@ DIM_PLAN_COLS = [
 
 
 def _with_dim_keys(rows: DataFrame, types: DataFrame, orgs: DataFrame) -> DataFrame:
-    types_small = broadcast_if_small(types.select("plan_type_key", F.col("plan_type_code")))
-    orgs_small = broadcast_if_small(orgs.select("org_key", "org_id"))
+    types_small = broadcast_if_small(types).select("plan_type_key", "plan_type_code")
+    orgs_small = broadcast_if_small(orgs).select("org_key", "org_id")
     return rows.join(types_small, "plan_type_code", "left").join(orgs_small, "org_id", "left")
 
 
@@ -350,7 +350,7 @@ def build_fact_service_costs(services: DataFrame, plans: DataFrame, dim_plan: Da
         money(ded + cop, 12).alias("total_service_cost"),
     )
     keys = current_plan_keys(dim_plan).select("plan_id", "plan_key", "org_key", "plan_type_key")
-    svc = broadcast_if_small(dim_service.select("service_id", "service_key"))
+    svc = broadcast_if_small(dim_service).select("service_id", "service_key")
     facts = rows.join(keys, "plan_id").join(svc, "service_id")
     return facts.select(
         "plan_key",
