@@ -114,3 +114,19 @@ def test_node_count_is_two_plus_three_per_link(spark):
     docs = [plan(f"p-00000{i}", links=[link(f"l{i}-{j}", f"s{i}-{j}", "x", 1, 1) for j in range(i)]) for i in range(5)]
     counts = {r.root_id: r["count"] for r in X.shred_plans(plans(spark, docs)).groupBy("root_id").count().collect()}
     assert counts == {f"p-00000{i}": 2 + 3 * i for i in range(5)}
+
+
+def test_history_mode_load_keeps_old_facts_on_old_key(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    first = [plan("p-000001", org="a.org", deductible=100, copay=1), plan("p-000002", org="b.org")]
+    load_warehouse(plans(spark, first), root, RUN, dim_plan_mode="scd2")
+    changed = [plan("p-000001", org="c.org", deductible=200, copay=2), plan("p-000002", org="b.org")]
+    load_warehouse(plans(spark, changed), root, RUN + dt.timedelta(days=1), dim_plan_mode="scd2")
+    wh = read_warehouse(spark, root)
+    versions = sorted(wh["dim_plan"].filter("plan_id = 'p-000001'").collect(), key=lambda r: r.version)
+    assert [(v.version, v.org_id, v.is_current) for v in versions] == [(1, "a.org", False), (2, "c.org", True)]
+    assert versions[0].expiration_date == versions[1].effective_date == (RUN + dt.timedelta(days=1)).date()
+    facts = {r.plan_key: float(r.deductible) for r in wh["fact_plan_costs"].filter("plan_id = 'p-000001'").collect()}
+    assert facts == {versions[0].plan_key: 100.0, versions[1].plan_key: 200.0}
+    assert wh["dim_plan"].filter("plan_id = 'p-000002'").count() == 1
+    assert W.check_warehouse_constraints(wh).count() == 0
