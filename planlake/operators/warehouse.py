@@ -465,6 +465,19 @@ def warehouse_checks(dim_plan: DataFrame, facts: DataFrame) -> DataFrame:
     return long.select("check", "issue_count", (F.col("issue_count") == 0).alias("passed"), "all_passed")
 
 
+def quality_log_rows(checks: DataFrame, run_ts: dt.datetime, table_name: str = "warehouse") -> DataFrame:
+    """Check results in the quality-check log's columns, stamped with the run time."""
+    return checks.select(
+        F.col("check").alias("check_type"),
+        F.lit(table_name).alias("table_name"),
+        F.concat(F.lit("warehouse check "), F.col("check")).alias("check_description"),
+        F.lit("0").alias("expected_value"),
+        F.col("issue_count").cast("string").alias("actual_value"),
+        F.when(F.col("passed"), F.lit("PASSED")).otherwise(F.lit("FAILED")).alias("status"),
+        F.lit(run_ts).cast("timestamp").alias("execution_time"),
+    )
+
+
 def _violations(table: str, rule: str, count: Column, df: DataFrame) -> DataFrame:
     return df.agg(count.alias("violations")).select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
 

@@ -199,8 +199,13 @@ def check_orphan_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def warehouse_checks(spark: SparkSession, root: str) -> DataFrame:
+    """The three checks as one report, appended to a quality-check log; the report is returned."""
     wh = warehouse(spark, root)
-    return W.warehouse_checks(wh["dim_plan"], wh["fact_plan_costs"])
+    out = new_run_dir(spark, "warehouse-checks")
+    W.warehouse_checks(wh["dim_plan"], wh["fact_plan_costs"]).write.parquet(f"{out}/report")
+    report = spark.read.parquet(f"{out}/report")
+    W.quality_log_rows(report, dt.datetime.now(dt.timezone.utc)).write.mode("append").parquet(f"{out}/data_quality_checks")
+    return report
 
 
 def check_warehouse_constraints(spark: SparkSession, root: str) -> DataFrame:
