@@ -544,9 +544,10 @@ def check_warehouse_constraints(wh: dict[str, DataFrame]) -> DataFrame:
 class Warehouse(dict):
     """Warehouse tables built on first use, so a report pays only for the tables it reads."""
 
-    def __init__(self, builders: dict):
+    def __init__(self, builders: dict, cached: dict | None = None):
         super().__init__()
         self._builders = builders
+        self._cached = cached if cached is not None else {}
 
     def __missing__(self, name: str) -> DataFrame:
         if name not in self._builders:
@@ -561,6 +562,12 @@ class Warehouse(dict):
     def names(self) -> list[str]:
         return list(self._builders)
 
+    def release(self) -> None:
+        """Drop the cached inputs once the tables that read them are written."""
+        for name in ("flat", "services", "to_load"):
+            if name in self._cached:
+                self._cached[name].unpersist()
+
 
 def build_warehouse(plans: DataFrame, previous: dict[str, DataFrame] | None = None, dim_plan_mode: str = "insert",
                     as_of: dt.date | None = None, to_load: DataFrame | None = None,
@@ -633,7 +640,8 @@ def build_warehouse(plans: DataFrame, previous: dict[str, DataFrame] | None = No
             "agg_daily_plan_costs": lambda: agg_daily_plan_costs(fact_plan()),
             "agg_monthly_service_costs": lambda: agg_monthly_service_costs(fact_svc(), fact_plan()),
             "to_load": staged,
-        }
+        },
+        cache,
     )
 
 
