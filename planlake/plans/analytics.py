@@ -202,3 +202,25 @@ SELECT doc_id, {_ID} AS plan_id, {_TYPE} AS plan_type_name, {_ORG} AS org_name,
 FROM plans WHERE {_DATE} IS NOT NULL
 ORDER BY creation_date DESC, plan_id ASC, doc_id ASC LIMIT 100
 """
+
+COST_ANOMALIES_BY_TYPE_SQL = f"""
+WITH {S.PLANS},
+r AS (SELECT doc_id, {_ID} AS plan_id, {_TYPE} AS plan_type, {_DED} + {_COP} AS total_cost FROM plans),
+k AS (SELECT * FROM r WHERE plan_type IS NOT NULL AND total_cost IS NOT NULL),
+s AS (SELECT plan_type, avg(total_cost) AS mean_cost, stddev_samp(total_cost) AS sd FROM k GROUP BY plan_type)
+SELECT k.doc_id, k.plan_id, k.plan_type, k.total_cost, s.mean_cost, (k.total_cost - s.mean_cost) / s.sd AS z_score
+FROM k JOIN s USING (plan_type)
+WHERE s.sd > 0 AND abs((k.total_cost - s.mean_cost) / s.sd) > 2
+"""
+
+SERVICE_USAGE_SQL = f"""
+WITH {S.PLANS}, {S.LINKS},
+r AS (SELECT {S.nz(_L_NAME, 'Unknown')} AS service_name, {_TYPE} AS plan_type,
+             {S.zero(_L_DED)} + {S.zero(_L_COP)} AS cost FROM links),
+per AS (SELECT service_name, count(*) AS usage_count, sum(cost) AS total_cost,
+               count(DISTINCT plan_type) + max(CASE WHEN plan_type IS NULL THEN 1 ELSE 0 END) AS plan_types_count
+        FROM r GROUP BY service_name)
+SELECT service_name, usage_count, total_cost, total_cost / usage_count AS avg_cost_per_use, plan_types_count,
+       (SELECT count(*) FROM per) AS unique_services
+FROM per ORDER BY usage_count DESC, service_name ASC LIMIT 5
+"""
