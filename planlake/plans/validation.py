@@ -81,3 +81,45 @@ SELECT 'COMPLETENESS' AS check_type, total, complete AS passed, total - complete
 UNION ALL
 SELECT 'VALIDITY', total, valid, total - valid, CASE WHEN total = valid THEN 'PASSED' ELSE 'FAILED' END FROM c
 """
+
+_ID, _TYPE = S.text("j", "$.objectId"), S.text("j", "$.planType")
+_DED, _COP = S.number("j", "$.planCostShares.deductible"), S.number("j", "$.planCostShares.copay")
+_DATE = S.parse_date(S.text("j", "$.creationDate"))
+_REQUIRED = " AND ".join(
+    f"coalesce({S.text('j', p)}, '') <> ''" for p in ("$.objectId", "$.objectType", "$.planType", "$.creationDate", "$._org")
+)
+
+VALIDATE_PLANS_SQL = f"""
+WITH {S.PLANS}, {S.LINKS},
+neg AS (SELECT DISTINCT doc_id FROM links
+        WHERE {S.number("l", "$.planserviceCostShares.deductible")} < 0 OR {S.number("l", "$.planserviceCostShares.copay")} < 0),
+ids AS (
+  SELECT doc_id, {_ID} AS id FROM plans
+  UNION ALL SELECT doc_id, {S.text("j", "$.planCostShares.objectId")} FROM plans
+  UNION ALL SELECT doc_id, {S.text("l", "$.objectId")} FROM links
+  UNION ALL SELECT doc_id, {S.text("l", "$.linkedService.objectId")} FROM links),
+dup AS (SELECT doc_id FROM ids WHERE coalesce(id, '') <> '' GROUP BY doc_id HAVING count(*) > count(DISTINCT id)),
+r AS (
+  SELECT p.doc_id,
+         ({_REQUIRED}) AS r1,
+         ({_DED} IS NOT NULL AND {_COP} IS NOT NULL) AS r2,
+         coalesce({_TYPE} IN ('inNetwork', 'outOfNetwork', 'hmo', 'ppo', 'epo'), false) AS r3,
+         ({_DATE} IS NOT NULL) AS r4,
+         coalesce(length({_ID}) > 5, false) AS r5,
+         ({S.zero(_DED)} >= 0 AND {S.zero(_COP)} >= 0) AS r6,
+         ({S.zero(_DED)} + {S.zero(_COP)} BETWEEN 0 AND 50000) AS r7,
+         p.doc_id NOT IN (SELECT doc_id FROM neg) AS r8,
+         p.doc_id NOT IN (SELECT doc_id FROM dup) AS r9,
+         coalesce({_DATE} <= DATE '2025-01-01', false) AS r10
+  FROM plans p),
+c AS (
+  SELECT doc_id,
+         CAST(r1::INT + r2::INT + r3::INT + r4::INT + r5::INT + r6::INT + r7::INT + r8::INT + r9::INT + r10::INT AS INTEGER) AS passed_rules,
+         CAST((NOT r1)::INT + (NOT r2)::INT + (NOT r3)::INT + (NOT r4)::INT + (NOT r6)::INT + (NOT r9)::INT + (NOT r10)::INT AS INTEGER) AS failed_rules,
+         CAST((NOT r5)::INT + (NOT r7)::INT + (NOT r8)::INT AS INTEGER) AS warnings
+  FROM r)
+SELECT doc_id,
+       CASE WHEN failed_rules > 0 THEN 'failed' WHEN warnings > 0 THEN 'warning' ELSE 'passed' END AS status,
+       passed_rules, failed_rules, warnings
+FROM c
+"""
