@@ -65,3 +65,28 @@ FINGERPRINT_PLANS_SQL = """
 SELECT doc_id, '"' || lower(hex(octet_length(encode(doc)))) || '-' || substr(to_base64(unhex(sha1(doc))), 1, 27) || '"' AS tag
 FROM plan_docs
 """
+
+_STORED = """
+stored AS (
+  SELECT doc_id, doc, oid,
+         '"' || lower(hex(octet_length(encode(doc)))) || '-' || substr(to_base64(unhex(sha1(doc))), 1, 27) || '"' AS tag
+  FROM (SELECT doc_id, doc, written_at,
+               CASE WHEN json_type(try(json(doc)), '$.objectId') = 'VARCHAR' THEN json_extract_string(try(json(doc)), '$.objectId') END AS oid
+        FROM plan_docs)
+  WHERE coalesce(oid, '') <> ''
+  QUALIFY row_number() OVER (PARTITION BY oid ORDER BY written_at DESC, doc_id DESC) = 1)
+"""
+
+LOOKUP_PLANS_SQL = f"""
+WITH {_STORED}
+SELECT r.request_id, r.plan_id, s.doc_id IS NOT NULL AS found, s.doc_id, s.doc
+FROM plan_requests r LEFT JOIN stored s ON r.plan_id = s.oid
+WHERE r.method = 'GET'
+"""
+
+CHANGED_PLANS_SQL = f"""
+WITH {_STORED}
+SELECT r.request_id, s.doc_id, s.tag, s.doc
+FROM plan_requests r JOIN stored s ON r.plan_id = s.oid
+WHERE r.method = 'GET' AND (r.client_tag IS NULL OR r.client_tag <> s.tag)
+"""

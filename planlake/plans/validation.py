@@ -123,3 +123,11 @@ SELECT doc_id,
        passed_rules, failed_rules, warnings
 FROM c
 """
+
+VALIDATION_SUMMARY_SQL = f"""
+WITH v AS ({VALIDATE_PLANS_SQL})
+SELECT count(*) AS total, count(*) FILTER (WHERE status = 'passed') AS passed,
+       count(*) FILTER (WHERE status = 'warning') AS warnings, count(*) FILTER (WHERE status = 'failed') AS failed,
+       count(*) FILTER (WHERE status = 'error') AS errors
+FROM v
+"""
