@@ -255,3 +255,34 @@ SELECT doc_id, substr(md5(concat_ws('|', coalesce({S.text("j", "$.objectId")}, '
        coalesce({S.text("j", "$.planType")}, 'None'), coalesce({S.text("j", "$._org")}, 'None'))), 1, 16) AS hash_key
 FROM plans
 """
+
+_FLAT_DATES = f"""
+WITH {S.PLANS},
+seen AS (SELECT DISTINCT {S.parse_date(S.text("j", "$.creationDate"))} AS d FROM plans),
+days AS (SELECT CAST(range AS DATE) AS d FROM range(DATE '2017-01-01', DATE '2031-01-01', INTERVAL 1 DAY)
+         UNION SELECT d FROM seen WHERE d IS NOT NULL)
+"""
+
+EXTEND_CALENDAR_SQL = _FLAT_DATES + """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS date_value, CAST(year(d) AS INTEGER) AS year,
+       CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month, monthname(d) AS month_name,
+       CAST(day(d) AS INTEGER) AS day, CAST(dayofweek(d) AS INTEGER) AS day_of_week, dayname(d) AS day_name,
+       CAST(weekofyear(d) AS INTEGER) AS week_of_year, dayofweek(d) IN (0, 6) AS is_weekend, false AS is_holiday
+FROM days
+"""
+
+ASSIGN_SURROGATE_KEYS_SQL = f"""
+WITH {S.PLANS}, {S.LINKS},
+ids AS (SELECT DISTINCT {S.text("l", "$.linkedService.objectId")} AS service_id FROM links)
+SELECT service_id, row_number() OVER (ORDER BY service_id) AS service_key
+FROM ids WHERE coalesce(service_id, '') <> ''
+"""
+
+UPSERT_ORGANIZATIONS_SQL = f"""
+WITH {S.PLANS},
+orgs AS (SELECT DISTINCT {S.nz(S.text("j", "$._org"), 'unknown')} AS org_id FROM plans),
+new AS (SELECT org_id FROM orgs WHERE org_id <> 'example.com')
+SELECT CAST(1 AS BIGINT) AS org_key, 'example.com' AS org_id, 'example.com' AS org_name
+UNION ALL
+SELECT 1 + row_number() OVER (ORDER BY org_id), org_id, org_id FROM new
+"""
