@@ -11,6 +11,7 @@ from planlake.functions import non_empty, strip_bom
 from planlake.operators import analytics as A
 from planlake.operators import documents as D
 from planlake.operators import events as E
+from planlake.plans import sql_text as S
 from planlake.schemas import QUEUE_MESSAGE
 from planlake.sources.changes import CHANGE_OPS, export_to_api_text, read_changes
 from planlake.sources.events import decode_plan_events as _decode
@@ -136,3 +137,38 @@ def unify_change_log(spark: SparkSession, root: str) -> DataFrame:
         doc.alias("doc"),
     )
     return api.unionByName(events).unionByName(queue).unionByName(changes)
+
+
+# ---------------------------------------------------------------- DuckDB statements of the results
+
+DECODE_PLAN_EVENTS_SQL = f"""
+WITH recs AS (
+  SELECT topic, "partition", "offset", any_value(value) AS value, any_value(headers) AS headers
+  FROM plan_events
+  WHERE topic IN ('care.plans', 'care.plan-created', 'care.plan-updated', 'care.plan-deleted')
+  GROUP BY topic, "partition", "offset"),
+d AS (
+  SELECT *, try(json(decode(value))) AS j,
+         decode(list_filter(headers, lambda h: h.key = 'event-type')[1].value) AS header_type
+  FROM recs),
+t AS (
+  SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS obj, topic = 'care.plans' AS is_a,
+         {S.text("j", "$.eventType")} AS body_type FROM d)
+SELECT topic, "partition", "offset",
+       CASE WHEN is_a THEN 'A' ELSE 'B' END AS dialect,
+       CASE WHEN NOT obj THEN 'malformed'
+            WHEN is_a THEN CASE coalesce(header_type, body_type)
+                             WHEN 'plan.created' THEN 'create' WHEN 'plan.updated' THEN 'update'
+                             WHEN 'plan.deleted' THEN 'delete' ELSE 'unknown' END
+            WHEN topic = 'care.plan-created' THEN 'create'
+            WHEN topic = 'care.plan-updated' THEN 'update'
+            ELSE 'delete' END AS op,
+       CASE WHEN NOT obj THEN NULL
+            WHEN is_a THEN coalesce({S.text("j", "$.planId")}, {S.text("j", "$.entityId")})
+            ELSE coalesce(CASE WHEN json_type(j, '$.plan') = 'OBJECT' THEN {S.text("j", "$.plan.objectId")} END,
+                          {S.text("j", "$.planId")}) END AS plan_id,
+       CASE WHEN obj THEN CAST(TRY_CAST({S.text("j", "$.timestamp")} AS TIMESTAMPTZ) AS TIMESTAMP) END AS event_time,
+       header_type,
+       NOT coalesce(header_type <> body_type, false) AS header_agrees
+FROM t
+"""
