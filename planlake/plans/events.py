@@ -172,3 +172,57 @@ SELECT topic, "partition", "offset",
        NOT coalesce(header_type <> body_type, false) AS header_agrees
 FROM t
 """
+
+_RECORDS = """
+raw AS (SELECT topic, "partition", "offset", any_value(value) AS value FROM plan_events GROUP BY topic, "partition", "offset"),
+recs AS (SELECT topic, "partition", "offset", try(json(decode(value))) AS j FROM raw)
+"""
+_P = "j"
+
+CREATED_EVENT_METRICS_SQL = f"""
+WITH {_RECORDS},
+a AS (
+  SELECT *, decode(list_filter(h, lambda x: x.key = 'event-type')[1].value) AS header_type FROM (
+    SELECT r.*, e.headers AS h FROM recs r
+    JOIN (SELECT topic, "partition", "offset", any_value(headers) AS headers FROM plan_events
+          GROUP BY topic, "partition", "offset") e USING (topic, "partition", "offset")
+    WHERE r.topic = 'care.plans'))
+SELECT "partition", "offset", coalesce({S.text(_P, "$.planId")}, {S.text(_P, "$.entityId")}) AS plan_id,
+       coalesce({S.number(_P, "$.planCostShares.deductible[0].amount")}, {S.number(_P, "$.planCostShares.deductible")}, 0.0) AS deductible_metric,
+       coalesce({S.number(_P, "$.planCostShares.copay[0].amount")}, {S.number(_P, "$.planCostShares.copay")}, 0.0) AS copay_metric
+FROM a
+WHERE json_type(j) = 'OBJECT' AND coalesce(header_type, {S.text(_P, "$.eventType")}) = 'plan.created'
+"""
+
+EVENT_METRICS_SQL = f"""
+WITH {_RECORDS},
+b AS (
+  SELECT *, CASE topic WHEN 'care.plan-created' THEN 'create' WHEN 'care.plan-updated' THEN 'update' ELSE 'delete' END AS op,
+         CASE WHEN json_type(j, '$.plan') = 'OBJECT' THEN json_extract(j, '$.plan') END AS p
+  FROM recs WHERE topic IN ('care.plan-created', 'care.plan-updated', 'care.plan-deleted') AND json_type(j) = 'OBJECT')
+SELECT topic, "partition", "offset", op, coalesce({S.text("p", "$.objectId")}, {S.text(_P, "$.planId")}) AS plan_id,
+       CASE WHEN op <> 'delete' THEN {S.text("p", "$.planType")} END AS plan_type,
+       CASE WHEN op <> 'delete' THEN {S.text("p", "$._org")} END AS organization,
+       CASE WHEN op = 'delete' THEN 0.0
+            ELSE {S.zero(S.number("p", "$.planCostShares.deductible"))} + {S.zero(S.number("p", "$.planCostShares.copay"))} END AS total_cost,
+       CAST(CASE WHEN op = 'delete' THEN 0 ELSE coalesce({S.links_count("p")}, 0) END AS INTEGER) AS services_count,
+       CAST(TRY_CAST({S.text(_P, "$.timestamp")} AS TIMESTAMPTZ) AS TIMESTAMP) AS event_time
+FROM b
+"""
+
+CONSUMER_STATS_SQL = """
+WITH r AS (
+  SELECT topic, "timestamp", try(json(decode(value))) AS j FROM plan_events
+  WHERE topic IN ('care.plan-created', 'care.plan-updated', 'care.plan-deleted')),
+k AS (
+  SELECT topic, "timestamp",
+         coalesce(json_type(j) = 'OBJECT' AND CASE WHEN topic = 'care.plan-deleted' THEN json_type(j, '$.planId') = 'VARCHAR'
+                                                   ELSE json_type(j, '$.plan') = 'OBJECT' END, false) AS ok
+  FROM r)
+SELECT count(*) FILTER (WHERE ok AND topic = 'care.plan-created') AS created,
+       count(*) FILTER (WHERE ok AND topic = 'care.plan-updated') AS updated,
+       count(*) FILTER (WHERE ok AND topic = 'care.plan-deleted') AS deleted,
+       count(*) FILTER (WHERE NOT ok) AS errors,
+       max("timestamp") FILTER (WHERE ok) AS last_processed
+FROM k
+"""
