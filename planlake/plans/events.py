@@ -226,3 +226,18 @@ SELECT count(*) FILTER (WHERE ok AND topic = 'care.plan-created') AS created,
        max("timestamp") FILTER (WHERE ok) AS last_processed
 FROM k
 """
+
+EVENT_QUALITY_ISSUES_SQL = f"""
+WITH {_RECORDS},
+c AS (SELECT "partition", "offset", json_extract(j, '$.plan') AS p FROM recs
+      WHERE topic = 'care.plan-created' AND json_type(j) = 'OBJECT' AND json_type(j, '$.plan') = 'OBJECT'),
+s AS (SELECT "partition", "offset", {S.text("p", "$.objectId")} AS plan_id,
+             {S.zero(S.number("p", "$.planCostShares.deductible"))} + {S.zero(S.number("p", "$.planCostShares.copay"))} AS total,
+             CAST((coalesce({S.text("p", "$.objectId")}, '') = '')::INT + (coalesce({S.text("p", "$.planType")}, '') = '')::INT
+                  + (coalesce({S.text("p", "$.creationDate")}, '') = '')::INT AS INTEGER) AS missing,
+             coalesce({S.links_count("p")}, 0) AS links
+      FROM c)
+SELECT "partition", "offset", plan_id, total,
+       CAST(missing + (total < 0)::INT + (total > 100000)::INT + (links = 0)::INT AS INTEGER) AS issue_count
+FROM s WHERE missing + (total < 0)::INT + (total > 100000)::INT + (links = 0)::INT > 0
+"""

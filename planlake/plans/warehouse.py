@@ -286,3 +286,33 @@ SELECT CAST(1 AS BIGINT) AS org_key, 'example.com' AS org_id, 'example.com' AS o
 UNION ALL
 SELECT 1 + row_number() OVER (ORDER BY org_id), org_id, org_id FROM new
 """
+
+_POST_IMAGES = """
+c AS (SELECT change_id, cluster_time, try(json(full_document)) AS j FROM plan_changes
+      WHERE operation_type IN ('insert', 'update', 'replace') AND full_document IS NOT NULL)
+"""
+
+LATEST_PLAN_COST_SQL = f"""
+WITH {_POST_IMAGES},
+k AS (SELECT {S.text("j", "$.objectId")} AS plan_id, change_id, cluster_time AS as_of,
+             {S.zero(S.number("j", "$.planCostShares.deductible"))} AS deductible,
+             {S.zero(S.number("j", "$.planCostShares.copay"))} AS copay
+      FROM c WHERE json_type(j) = 'OBJECT')
+SELECT plan_id, change_id, as_of, deductible, copay, deductible + copay AS total_cost
+FROM k WHERE coalesce(plan_id, '') <> ''
+QUALIFY row_number() OVER (PARTITION BY plan_id ORDER BY as_of DESC, change_id DESC) = 1
+"""
+
+LOAD_DIM_PLAN_SCD2_SQL = f"""
+WITH {_POST_IMAGES},
+s AS (SELECT {S.text("j", "$.objectId")} AS plan_id, change_id AS seq,
+             {S.nz(S.text("j", "$.planType"), 'unknown')} AS t, {S.nz(S.text("j", "$._org"), 'unknown')} AS o,
+             CAST(timezone('UTC', cluster_time) AS DATE) AS d
+      FROM c WHERE json_type(j) = 'OBJECT'),
+p AS (SELECT *, lag(t) OVER w AS pt, lag(o) OVER w AS po FROM s WHERE coalesce(plan_id, '') <> ''
+      WINDOW w AS (PARTITION BY plan_id ORDER BY seq)),
+v AS (SELECT * FROM p WHERE pt IS NULL OR pt <> t OR po <> o)
+SELECT plan_id, CAST(row_number() OVER w AS INTEGER) AS version, t AS plan_type_code, o AS org_id, d AS effective_date,
+       lead(d) OVER w AS expiration_date, lead(seq) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY plan_id ORDER BY seq)
+"""
