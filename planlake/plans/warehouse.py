@@ -316,3 +316,22 @@ SELECT plan_id, CAST(row_number() OVER w AS INTEGER) AS version, t AS plan_type_
        lead(d) OVER w AS expiration_date, lead(seq) OVER w IS NULL AS is_current
 FROM v WINDOW w AS (PARTITION BY plan_id ORDER BY seq)
 """
+
+UPSERT_PLAN_TYPES_SQL = f"""
+WITH {S.PLANS},
+seed(plan_type_key, plan_type_code, plan_type_name, plan_type_description) AS (VALUES
+  (1, 'inNetwork', 'In Network', 'Services provided by in-network providers'),
+  (2, 'outOfNetwork', 'Out of Network', 'Services provided by out-of-network providers'),
+  (3, 'hmo', 'HMO', 'Health Maintenance Organization'),
+  (4, 'ppo', 'PPO', 'Preferred Provider Organization'),
+  (5, 'epo', 'EPO', 'Exclusive Provider Organization')),
+codes AS (SELECT DISTINCT {S.nz(S.text("j", "$.planType"), 'unknown')} AS code FROM plans),
+new AS (SELECT code FROM codes WHERE code NOT IN (SELECT plan_type_code FROM seed))
+SELECT CAST(plan_type_key AS BIGINT) AS plan_type_key, plan_type_code, plan_type_name, plan_type_description FROM seed
+UNION ALL
+SELECT CAST(5 + row_number() OVER (ORDER BY code) AS BIGINT), code,
+       array_to_string(list_transform(string_split(replace(code, '_', ' '), ' '),
+                                      lambda w: upper(substr(w, 1, 1)) || lower(substr(w, 2))), ' '),
+       CAST(NULL AS VARCHAR)
+FROM new
+"""
