@@ -335,3 +335,28 @@ SELECT CAST(5 + row_number() OVER (ORDER BY code) AS BIGINT), code,
        CAST(NULL AS VARCHAR)
 FROM new
 """
+
+_LOADABLE = f"""
+{S.PLANS},
+keyed AS (SELECT *, {S.text("j", "$.objectId")} AS oid FROM plans),
+rep AS (SELECT * FROM keyed WHERE coalesce(oid, '') <> ''
+        QUALIFY row_number() OVER (PARTITION BY oid ORDER BY written_at DESC, doc_id DESC) = 1),
+ok AS (SELECT oid AS plan_id, {S.nz(S.text("j", "$.planType"), 'unknown')} AS plan_type_code,
+              {S.nz(S.text("j", "$._org"), 'unknown')} AS org_id, {S.parse_date(S.text("j", "$.creationDate"))} AS d,
+              TRY_CAST({S.zero(S.number("j", "$.planCostShares.deductible"))} AS DECIMAL(10, 2)) AS deductible,
+              TRY_CAST({S.zero(S.number("j", "$.planCostShares.copay"))} AS DECIMAL(10, 2)) AS copay
+       FROM rep),
+facts AS (SELECT plan_id, plan_type_code, org_id, CAST(strftime(d, '%Y%m%d') AS INTEGER) AS creation_date_key,
+                 deductible, copay, TRY_CAST(deductible + copay AS DECIMAL(12, 2)) AS total_cost_shares
+          FROM ok WHERE d IS NOT NULL)
+"""
+
+BUILD_FACT_PLAN_COSTS_SQL = f"""
+WITH {_LOADABLE}
+SELECT * FROM facts
+"""
+
+CHECK_FACT_COST_RANGES_SQL = f"""
+WITH {_LOADABLE}
+SELECT count(*) FILTER (WHERE deductible < 0 OR copay < 0 OR deductible > 100000) AS invalid_count FROM facts
+"""
