@@ -360,3 +360,29 @@ CHECK_FACT_COST_RANGES_SQL = f"""
 WITH {_LOADABLE}
 SELECT count(*) FILTER (WHERE deductible < 0 OR copay < 0 OR deductible > 100000) AS invalid_count FROM facts
 """
+
+_TYPE_NAME = """CASE plan_type_code WHEN 'inNetwork' THEN 'In Network' WHEN 'outOfNetwork' THEN 'Out of Network'
+       WHEN 'hmo' THEN 'HMO' WHEN 'ppo' THEN 'PPO' WHEN 'epo' THEN 'EPO'
+       ELSE array_to_string(list_transform(string_split(replace(plan_type_code, '_', ' '), ' '),
+                                           lambda w: upper(substr(w, 1, 1)) || lower(substr(w, 2))), ' ') END"""
+
+CURRENT_PLANS_ANALYSIS_SQL = f"""
+WITH {_LOADABLE},
+v AS (SELECT f.plan_id, {_TYPE_NAME} AS plan_type_name, f.org_id AS org_name, f.deductible, f.copay, f.total_cost_shares,
+             o.d AS creation_date, CAST(year(o.d) AS INTEGER) AS year, monthname(o.d) AS month_name
+      FROM (SELECT plan_id, plan_type_code, org_id, deductible, copay, total_cost_shares FROM facts) f
+      JOIN (SELECT plan_id, d FROM ok) o USING (plan_id))
+SELECT * FROM v
+"""
+
+COST_SUMMARY_BY_TYPE_SQL = f"""
+WITH v AS ({CURRENT_PLANS_ANALYSIS_SQL})
+SELECT plan_type_name, count(*) AS plan_count, avg(deductible)::DOUBLE AS avg_deductible, avg(copay)::DOUBLE AS avg_copay,
+       sum(total_cost_shares)::DOUBLE AS total_costs
+FROM v GROUP BY plan_type_name
+"""
+
+KPI_TOTAL_PLANS_SQL = f"""
+WITH v AS ({CURRENT_PLANS_ANALYSIS_SQL})
+SELECT count(*) AS total_plans FROM v
+"""
