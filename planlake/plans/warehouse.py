@@ -386,3 +386,16 @@ KPI_TOTAL_PLANS_SQL = f"""
 WITH v AS ({CURRENT_PLANS_ANALYSIS_SQL})
 SELECT count(*) AS total_plans FROM v
 """
+
+KPI_AVG_COSTS_BY_TYPE_SQL = f"""
+WITH v AS ({CURRENT_PLANS_ANALYSIS_SQL})
+SELECT plan_type_name, avg(deductible)::DOUBLE AS avg_deductible, avg(copay)::DOUBLE AS avg_copay
+FROM v GROUP BY plan_type_name
+"""
+
+PLAN_COST_RANKING_SQL = f"""
+WITH v AS ({CURRENT_PLANS_ANALYSIS_SQL})
+SELECT row_number() OVER (ORDER BY total_cost_shares DESC, plan_id ASC) AS position,
+       plan_id, plan_type_name, org_name, deductible, copay, total_cost_shares
+FROM v
+"""
