@@ -1,110 +1,45 @@
 """Token counts of whole texts under a byte-level BPE vocabulary.
 
-Texts are split into pre-tokens as the tokenizer does.  Pre-tokens not seen before are
-merged together: all of them lie in one flat array of symbols, and in each step every
-pre-token applies its own lowest-ranked pair, everywhere it occurs.  What is left of a
-pre-token when no pair has a rank is its number of tokens.
+Texts are split into pre-tokens as the tokenizer does, and pre-tokens not seen before are
+merged together, each applying its lowest-ranked pair in every step.  The symbols left of a
+pre-token when no pair has a rank are its tokens.
 """
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterable
 from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planlake.llm.byte_pairs import BytePairs
 from planlake.llm.storage import read_table
 
 # The split pattern that byte-level BPE vocabularies are made with.
 PRE_TOKENS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-NO_RANK = np.iinfo(np.int64).max
-KNOWN_MAX = 500_000  # pre-tokens a worker remembers
+KNOWN_MAX = 1_000_000  # pre-tokens a worker remembers
 CHUNK_CHARS = 1 << 21  # characters whose pre-tokens are held at once
 
 
-def byte_characters() -> list[str]:
-    """The character that stands for each byte in a byte-level vocabulary.
-
-    Printable Latin-1 characters stand for themselves, the other bytes for the characters from 256 on.
-    """
-    itself = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return [chr(b if b in itself else next(others)) for b in range(256)]
-
-
-class MergeCounter:
+class TokenCounter:
     """Counts tokens with the merges of one tokenizer file."""
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
-        pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
-        self.width = max(vocab.values()) + 1
-        keys = np.array([vocab[a] * self.width + vocab[b] for a, b in pairs], np.int64)
-        order = np.argsort(keys)
-        self.keys, self.ranks = keys[order], order
-        self.merged = np.array([vocab[a + b] for a, b in pairs], np.int64)
-        self.bytes = np.array([vocab[c] for c in byte_characters()], np.int64)
-        special = [regex.escape(t["content"]) for t in spec["added_tokens"]]
-        self.special = regex.compile("|".join(special)) if special else None
+        self.pairs = BytePairs(path)
+        self.special = regex.compile("|".join(map(regex.escape, self.pairs.special)) or "(?!)")
         self.known: dict[str, int] = {}
 
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left * self.width + right
-        at = np.minimum(np.searchsorted(self.keys, pairs), len(self.keys) - 1)
-        return np.where(self.keys[at] == pairs, self.ranks[at], NO_RANK)
-
-    def merge(self, pieces: list[bytes]) -> np.ndarray:
-        """Number of tokens of each piece (none may be empty)."""
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        counts, ids = np.zeros(len(pieces), np.int64), np.arange(len(pieces))
-        symbols = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
-        ranks = np.append(self._ranks(symbols[:-1], symbols[1:]), NO_RANK)
-        ranks[np.cumsum(sizes) - 1] = NO_RANK  # no pair reaches into the next piece
-        while len(ids):
-            lowest = np.minimum.reduceat(ranks, np.cumsum(sizes) - sizes)
-            done = lowest == NO_RANK
-            counts[ids[done]] = sizes[done]
-            if done.any():
-                stay = np.repeat(~done, sizes)
-                symbols, ranks, ids, sizes, lowest = symbols[stay], ranks[stay], ids[~done], sizes[~done], lowest[~done]
-                if not len(ids):
-                    break
-            hits = np.flatnonzero(ranks == np.repeat(lowest, sizes))
-            # In a run such as "aaa" the pairs overlap: take every second one from its start.
-            new_run = np.diff(hits, prepend=-2) != 1
-            run_start = hits[np.maximum.accumulate(np.where(new_run, np.arange(len(hits)), 0))]
-            hits = hits[(hits - run_start) % 2 == 0]
-            symbols[hits] = self.merged[ranks[hits]]
-            stay = np.ones(len(symbols), bool)
-            stay[hits + 1] = False
-            owner = np.repeat(np.arange(len(ids)), sizes)[hits]
-            sizes = sizes - np.bincount(owner, minlength=len(ids))
-            hits = (np.cumsum(stay) - 1)[hits]
-            symbols, ranks = symbols[stay], ranks[stay]
-            # Only the pairs on both sides of a new symbol have changed.
-            last = np.zeros(len(symbols), bool)
-            last[np.cumsum(sizes) - 1] = True
-            ranks[hits[last[hits]]] = NO_RANK
-            changed = np.concatenate((hits, hits[hits > 0] - 1))
-            changed = changed[~last[changed]]
-            ranks[changed] = self._ranks(symbols[changed], symbols[changed + 1])
-        return counts
-
     def count(self, texts: Iterable[str]) -> list[int]:
         """Number of tokens of each text."""
         totals: list[int] = []
         held: list[tuple[int, list[str]]] = []
         chars = 0
         for text in texts:
-            parts = self.special.split(text) if self.special else [text]
+            parts = self.special.split(text)
             words = [w for p in parts for w in PRE_TOKENS.findall(p)] if len(parts) > 1 else PRE_TOKENS.findall(text)
             held.append((len(parts) - 1, words))
             chars += len(text)
@@ -117,14 +52,15 @@ class MergeCounter:
         if len(self.known) > KNOWN_MAX:
             self.known.clear()
         if new := [*set().union(*(words for _, words in held)).difference(self.known)]:
-            self.known.update(zip(new, self.merge([w.encode() for w in new]).tolist()))
+            for ids, sizes, _ in self.pairs.merge([w.encode() for w in new]):
+                self.known.update((new[i], n) for i, n in zip(ids.tolist(), sizes.tolist()))
         return [extra + sum(map(self.known.__getitem__, words)) for extra, words in held]
 
 
 @lru_cache(maxsize=2)
-def merge_counter(path: str) -> MergeCounter:
+def token_counter(path: str) -> TokenCounter:
     """One counter per worker and tokenizer file, so that pre-tokens are merged once."""
-    return MergeCounter(path)
+    return TokenCounter(path)
 
 
 def token_count(text: Column, tokenizer: str) -> Column:
@@ -132,7 +68,7 @@ def token_count(text: Column, tokenizer: str) -> Column:
 
     @F.pandas_udf("long")
     def counts(texts: pd.Series) -> pd.Series:
-        return pd.Series(merge_counter(tokenizer).count(texts), dtype="int64")
+        return pd.Series(token_counter(tokenizer).count(texts), dtype="int64")
 
     return counts(F.coalesce(text, F.lit("")))
 

@@ -4,7 +4,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from planlake.llm.token_counts import MergeCounter, count_tokens
+from planlake.llm.token_counts import TokenCounter, count_tokens
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -26,7 +26,7 @@ def odd_texts():
 def test_counts_match_the_library(library):
     texts = odd_texts()
     expected = [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
-    assert MergeCounter(PATH).count(texts) == expected
+    assert TokenCounter(PATH).count(texts) == expected
 
 
 def test_rows(spark, library):
