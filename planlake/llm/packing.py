@@ -35,7 +35,7 @@ CHUNK_WORDS = 1 << 20  # words held at once
 class WordIds:
     """Token ids of texts, word by word: the tokenizer never joins what white space parts.
 
-    The library normalises each text; words not seen before are merged many at once.  A text
+    The library normalises words not seen before, which are then merged many at once.  A text
     that holds a special token's string is left to the library as a whole.
     """
 
@@ -51,7 +51,7 @@ class WordIds:
         held: list[list[str] | str] = []
         size = 0
         for text in texts:
-            held.append(text if self.special.search(text) else self.normalize(text).split(" "))
+            held.append(text if self.special.search(text) else text.replace("\n", " ").split(" "))
             size += len(held[-1])
             if size >= CHUNK_WORDS:
                 yield from self._join(held)
@@ -69,12 +69,12 @@ class WordIds:
                 yield b"".join(map(self.known.__getitem__, words))
 
     def _learn(self, words: set[str]) -> None:
-        parts = {w: PRE_TOKENS.findall(w) for w in words}
+        parts = {w: PRE_TOKENS.findall(self.normalize(w)) for w in words}
         new = [*set().union(*parts.values()).difference(self.known)]
         for ids, sizes, tokens in self.pairs.merge([w.encode() for w in new]):
             data, ends = tokens.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
             self.known.update((new[i], data[a:b]) for i, a, b in zip(ids.tolist(), [0, *ends], ends))
-        self.known.update((w, b"".join(map(self.known.__getitem__, p))) for w, p in parts.items() if len(p) != 1)
+        self.known.update((w, b"".join(map(self.known.__getitem__, p))) for w, p in parts.items() if p != [w])
 
 
 @lru_cache(maxsize=2)
