@@ -128,6 +128,19 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without those whose text another row keeps; all columns stay."""
+    found = exact_duplicates(docs).where("group_size > 1").groupBy("doc_id", "text_sha256")
+    found = stored(found.agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n")), "decisions").alias("f")
+    digest = F.sha2(F.coalesce("d.text", F.lit("")), 256)
+    same = F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")) & (digest == F.col("f.text_sha256"))
+    rest = docs.alias("d").join(found.where("NOT kept OR n > 1"), same, "left_anti")
+    repeated = found.where("kept AND n > 1")
+    if repeated.isEmpty():
+        return rest
+    return rest.union(docs.alias("d").join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def equal_text_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Exact duplicates among all ``documents``."""
     return exact_duplicates(read_table(spark, folder, "documents"))

@@ -145,6 +145,16 @@ def simhash_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: i
     )
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """The rows of ``docs`` that carry the smallest doc_id of their group; all columns stay.
+
+    Rows without a doc_id cannot be told apart and stay.
+    """
+    groups = simhash_near_duplicates(docs, shingle_words, max_bits)
+    gone = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash groups of all ``documents``: four-word shingles, at most four differing bits."""
     return simhash_near_duplicates(read_table(spark, folder, "documents"), shingle_words=4, max_bits=4)

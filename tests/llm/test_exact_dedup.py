@@ -50,3 +50,11 @@ def test_matches_sql(spark, sf01):
 
 def test_empty_table(spark):
     assert exact_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_row_of_each_text_stays(spark):
+    rows = [(1, "a", 5), (2, "a", 6), (3, "b", 7), (3, "b", 7), (3, "c", 8), (4, None, 9), (None, "d", 1), (None, "d", 1), (5, "c", 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, f int")
+    kept = sorted(map(str, exact_dedup.drop_exact_duplicates(docs).collect()))
+    expected = [(2, "a", 6), (3, "b", 7), (5, "c", 2), (4, None, 9), (None, "d", 1)]
+    assert kept == sorted(map(str, spark.createDataFrame(expected, docs.schema).collect()))

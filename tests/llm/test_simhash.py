@@ -3,7 +3,7 @@ import random
 import numpy as np
 import xxhash
 
-from planlake.llm.simhash import fingerprint_links, fingerprint_text, simhash_near_duplicates
+from planlake.llm.simhash import drop_near_duplicates, fingerprint_links, fingerprint_text, simhash_near_duplicates
 
 
 def plain_fingerprint(text, n):
@@ -91,3 +91,10 @@ def test_links_connect_all_near_fingerprints(spark):
 
 def test_empty_table(spark):
     assert simhash_near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_smallest_id_of_each_group_stays(spark):
+    rows = [(4, "one two three", 1), (2, "One two  three", 2), (7, "", 3), (6, None, 4), (9, "other words here", 5), (None, "x", 6)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, gone int"))
+    assert kept.columns == ["doc_id", "text", "gone"]
+    assert {r.gone for r in kept.collect()} == {2, 4, 5, 6}
