@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from planlake.llm.storage import read_table, stored
 
 BLOCK_BITS = 18  # a block has at most 2**18 rows
+START_BITS = 20  # at most 2**20 fingerprint starts are broadcast
 OWNER_ROWS = 1 << 20  # fingerprints that one owner is meant to hold
 
 
@@ -110,11 +111,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.sha2(text, 256).alias("text_sha256"), F.xxhash64(text).alias("fingerprint"))
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "text-digests")
     blocks = rows.select("row", F.shiftright("row", BLOCK_BITS).alias("block"), "fingerprint")
-    suspects = stored(rows.join(_marked_rows(blocks), "row").select("doc_id", "text_sha256", "row"), "suspects")
+    suspects = stored(rows.join(_marked_rows(blocks), "row").drop("block"), "suspects")
 
-    fetched = docs.select("doc_id", text.alias("text")).alias("d")
-    ids = suspects.select("doc_id").distinct().alias("s")
-    equal = fetched.join(ids, F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")), "left_semi").groupBy("text")
+    # The scan drops texts whose fingerprint starts like no marked one, so they are never shuffled.
+    start = lambda fingerprint: F.shiftrightunsigned(fingerprint, 64 - START_BITS)
+    starts = F.broadcast(suspects.select(start("fingerprint").alias("start")).distinct())
+    fetched = docs.select("doc_id", text.alias("text"))
+    equal = fetched.join(starts, start(F.xxhash64("text")) == F.col("start"), "left_semi").groupBy("text")
     classes = equal.agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     classes = classes.where("group_size > 1").select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
     stays = suspects.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row"))["row"].alias("keep_row"))
