@@ -11,7 +11,9 @@ from planlake.functions.columns import (
     nz,
     parse_date,
     round_half_up,
+    parse_json,
     strip_bom,
+    with_json_field,
     utc_date,
     z,
 )
@@ -27,7 +29,9 @@ __all__ = [
     "nz",
     "parse_date",
     "round_half_up",
+    "parse_json",
     "strip_bom",
+    "with_json_field",
     "utc_date",
     "z",
 ]

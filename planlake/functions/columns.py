@@ -53,6 +53,29 @@ def strip_bom(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), "^﻿", "")
 
 
+def parse_json(text: Column | str) -> Column:
+    """The text as a Variant if it is one JSON value and nothing else, or null.
+
+    The parser ignores what follows a value, so the text is parsed as a field with another one after it.
+    """
+    framed = F.try_parse_json(F.concat(F.lit('{"value":'), _col(text), F.lit(',"__end":true}')))
+    # The one-element array has the text parsed once for both fields.
+    whole = F.filter(F.array(framed), lambda v: F.try_variant_get(v, "$.__end", "boolean"))
+    return F.try_variant_get(F.get(whole, 0), "$.value", "variant")
+
+
+def with_json_field(doc: Column, name: str, value: Column) -> Column:
+    """The text of a JSON object with one top-level field set to a Variant; all other keys stay."""
+
+    def text(fields: Column) -> Column:
+        replaced = F.to_json(F.transform_values(fields, lambda k, v: F.when(k == name, value).otherwise(v)))
+        rest = F.when(F.size(fields) > 0, F.concat(F.lit(","), F.substring(F.to_json(fields), 2, 1 << 30))).otherwise("}")
+        added = F.concat(F.lit(f'{{"{name}":'), F.to_json(value), rest)
+        return F.when(F.map_contains_key(fields, name), replaced).otherwise(added)
+
+    return F.transform(F.array(F.try_variant_get(parse_json(doc), "$", "map<string,variant>")), text)[0]
+
+
 def etag(doc: Column | str) -> Column:
     """Entity tag of a stored document's exact text:
     ``"<byte length in lower-case hex>-<first 27 chars of base64 SHA-1>"``."""

@@ -308,7 +308,7 @@ def cost_distribution(plans: DataFrame, k: float = 2.0) -> DataFrame:
     # One-row statistics: the cross join is a broadcast of exactly one row.
     beyond = (
         rows.crossJoin(F.broadcast(stats.select("mean", "stddev")))
-        .agg(F.count_if(F.abs(F.col("total_cost") - F.col("mean")) > F.lit(k) * F.col("stddev")).alias("anomaly_count"))
+        .agg(F.count_if((F.col("stddev") > 0) & (F.abs(F.col("total_cost") - F.col("mean")) > F.lit(k) * F.col("stddev"))).alias("anomaly_count"))
     )
     return stats.crossJoin(beyond).select(
         "count",
@@ -328,7 +328,7 @@ def cost_anomalies_global(plans: DataFrame, k: float = 2.0) -> DataFrame:
     stats = rows.agg(F.avg("total_cost").alias("__mean"), F.stddev_pop("total_cost").alias("__sd"))
     return (
         rows.crossJoin(F.broadcast(stats))
-        .filter(F.abs(F.col("total_cost") - F.col("__mean")) > F.lit(k) * F.col("__sd"))
+        .filter((F.col("__sd") > 0) & (F.abs(F.col("total_cost") - F.col("__mean")) > F.lit(k) * F.col("__sd")))
         .drop("__mean", "__sd")
     )
 

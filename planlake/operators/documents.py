@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planlake.functions import etag, non_empty, strip_bom
+from planlake.functions import etag, non_empty, parse_json, strip_bom, with_json_field
 from planlake.operators.validation import validate_patch_schema, validate_plan_schema
 from planlake.schemas import PATCH, PLAN
 from planlake.sources.plans import representing_rows, with_plan_fields
@@ -73,7 +73,7 @@ def _body_checks(requests: DataFrame) -> DataFrame:
         .select("request_id", F.col("valid").alias("body_ok"))
     )
     out = requests.join(checked, "request_id", "left")
-    oid = F.try_variant_get(F.try_parse_json(strip_bom(F.col("body"))), "$.objectId", "variant")
+    oid = F.try_variant_get(parse_json(strip_bom(F.col("body"))), "$.objectId", "variant")
     # Only a JSON string counts as an id.
     body_id = F.when(F.schema_of_variant(oid) == "STRING", F.try_variant_get(oid, "$", "string"))
     return out.withColumn("body_id", body_id).withColumn("body_ok", F.coalesce(F.col("body_ok"), F.lit(False)))
@@ -87,25 +87,25 @@ def _earliest(requests: DataFrame, key: str) -> DataFrame:
     ).drop("__first")
 
 
-def apply_plan_requests(requests: DataFrame, store: DataFrame) -> DataFrame:
-    """The outcome of every request of the batch, with what an applied mutation needs:
+def apply_plan_requests(requests: DataFrame, store: DataFrame, without_id: str = "invalid") -> DataFrame:
+    """The outcome of every request of the batch, with what an applied mutation needs.
+    Requests with a usable body but no plan id get ``without_id``.  Columns:
     ``request_id, method, received_at, key, outcome, client_tag, body, sp_doc_id, sp_doc, sp_tag``."""
     checked = _body_checks(requests)
     keyed = checked.withColumn(
         "key", F.when(F.col("method") == "POST", F.col("body_id")).otherwise(F.col("plan_id"))
     ).withColumn("key", F.when(non_empty("key"), F.col("key")))
     needs_body = F.col("method").isin("POST", "PUT", "PATCH")
-    invalid = F.col("key").isNull() | (needs_body & ~F.col("body_ok")) | ~F.col("method").isin(*MUTATIONS, "GET")
-    marked = keyed.withColumn("invalid", invalid)
-    valid = _earliest(marked.filter(~F.col("invalid")), "key")
-    rest = marked.filter(F.col("invalid")).withColumn("deferred", F.lit(False))
-    rows = valid.unionByName(rest).join(stored_plans(store), F.col("key") == F.col("sp_id"), "left")
+    invalid = (needs_body & ~F.col("body_ok")) | ~F.col("method").isin(*MUTATIONS, "GET")
+    # An invalid request holds its plan's turn like any other.
+    rows = _earliest(keyed.withColumn("invalid", invalid), "key").join(stored_plans(store), F.col("key") == F.col("sp_id"), "left")
     found = F.col("sp_id").isNotNull()
     tag_ok = F.coalesce(F.col("client_tag") == F.col("sp_tag"), F.lit(False))
     m = F.col("method")
     outcome = (
-        F.when(F.col("invalid"), F.lit("invalid"))
-        .when(F.col("deferred"), F.lit("deferred"))
+        F.when(F.col("deferred"), F.lit("deferred"))
+        .when(F.col("invalid"), F.lit("invalid"))
+        .when(F.col("key").isNull(), F.lit(without_id))
         .when(m == "POST", F.when(found, F.lit("exists")).otherwise(F.lit("created")))
         .when(~found, F.lit("not_found"))
         .when(m.isin("PUT", "PATCH"), F.when(tag_ok, F.lit("ok")).otherwise(F.lit("precondition_failed")))
@@ -174,13 +174,24 @@ def change_log(outcomes: DataFrame) -> DataFrame:
     applied = outcomes.filter(
         F.col("outcome").isin("created", "deleted") | ((F.col("outcome") == "ok") & F.col("method").isin("PUT", "PATCH"))
     )
-    patched = F.to_json(
-        F.from_json(strip_bom(F.col("sp_doc")), PLAN).withField("linkedPlanServices", patched_links(F.col("sp_doc"), F.col("body")))
+    old, new = (
+        F.coalesce(F.try_variant_get(parse_json(strip_bom(F.col(c))), "$.linkedPlanServices", "array<variant>"),
+                   F.array().cast("array<variant>"))
+        for c in ("sp_doc", "body")
+    )
+    id_of = lambda link: F.try_variant_get(link, "$.objectId", "string")
+    added = F.filter(new, lambda n: ~F.coalesce(F.exists(old, lambda o: id_of(o) == id_of(n)), F.lit(False)))
+    patched = with_json_field(strip_bom(F.col("sp_doc")), "linkedPlanServices", F.to_variant_object(F.concat(old, added)))
+    # A plan is stored under the id it was addressed by, whatever id its new body names.
+    body = strip_bom(F.col("body"))
+    replaced = F.when(F.get_json_object(body, "$.objectId") == F.col("key"), body).otherwise(
+        with_json_field(body, "objectId", F.col("key").cast("variant"))
     )
     doc = (
         F.when(F.col("method") == "DELETE", F.col("sp_doc"))
         .when(F.col("method") == "PATCH", patched)
-        .otherwise(strip_bom(F.col("body")))
+        .when(F.col("method") == "PUT", replaced)
+        .otherwise(body)
     )
     op = F.when(F.col("method") == "POST", F.lit("create")).when(F.col("method") == "DELETE", F.lit("delete")).otherwise(F.lit("update"))
     return applied.select(

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planlake.functions import non_empty, strip_bom, z
+from planlake.functions import non_empty, parse_json, strip_bom, z
 from planlake.functions.keys import number_in_order, previous_in_key
 from planlake.schemas import PLAN
 from planlake.sources.events import TOPIC_A, TOPIC_ANALYTICS, TOPICS_B, TYPES_B, is_object, value_text
@@ -169,7 +169,7 @@ def write_messages(records: DataFrame, fmt: str, **options: str) -> str:
 def created_event_metrics(decoded: DataFrame) -> DataFrame:
     """Per dialect-A create: first amount of the cost arrays, else the scalar cost, else 0."""
     rows = decoded.filter((F.col("dialect") == "A") & (F.col("op") == "create"))
-    v = F.try_parse_json(F.col("body"))
+    v = parse_json(F.col("body"))
 
     def metric(name: str) -> Column:
         return F.coalesce(
@@ -203,7 +203,7 @@ def event_metrics(decoded: DataFrame) -> DataFrame:
 def event_quality_issues(decoded: DataFrame, limit: float = QUALITY_TOTAL_LIMIT) -> DataFrame:
     """Issues of created plans on the per-type topics; one row per record with any."""
     rows = decoded.filter((F.col("topic") == TOPIC_OF_B["create"]) & (F.col("op") != "malformed"))
-    v = F.try_parse_json(F.col("body"))
+    v = parse_json(F.col("body"))
     rows = rows.filter(F.coalesce(F.schema_of_variant(F.try_variant_get(v, "$.plan", "variant")).startswith("OBJECT"), F.lit(False)))
     plan = F.col("b.plan")
     total = z(plan.getField("planCostShares").getField("deductible")) + z(plan.getField("planCostShares").getField("copay"))
@@ -226,7 +226,7 @@ def consumer_stats(records: DataFrame) -> DataFrame:
     every delivery counted (replays too), with the last successful record's time."""
     rows = records.filter(F.col("topic").isin(*TOPICS_B))
     text = value_text()
-    v = F.try_parse_json(text)
+    v = parse_json(text)
     kind_plan = F.schema_of_variant(F.try_variant_get(v, "$.plan", "variant"))
     kind_id = F.schema_of_variant(F.try_variant_get(v, "$.planId", "variant"))
     topic = F.col("topic")
@@ -253,7 +253,7 @@ def dialect_a_history(decoded: DataFrame) -> DataFrame:
     ``plan_id, partition, offset, timestamp, op`` and per flat field a struct
     ``(v)`` that is null when the event does not set the field."""
     rows = decoded.filter((F.col("dialect") == "A") & F.col("op").isin("create", "update", "delete") & F.col("plan_id").isNotNull())
-    v = F.try_parse_json(F.col("body"))
+    v = parse_json(F.col("body"))
     is_c, is_u = F.col("op") == "create", F.col("op") == "update"
 
     def setter(create_val: Column, update_path: str, update_val: Column) -> Column:

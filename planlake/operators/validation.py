@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planlake.functions import non_empty, parse_date, strip_bom, utc_date, z
+from planlake.functions import non_empty, parse_date, parse_json, strip_bom, utc_date, z
 from planlake.schemas import VALID_PLAN_TYPES
 
 NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
@@ -113,7 +113,7 @@ def _check_object(x: Column, path: Column, spec: dict) -> Column:
 
 
 def _schema_report(bodies: DataFrame, spec: dict, allowed_top: Sequence[str] | None) -> DataFrame:
-    v = F.try_parse_json(strip_bom(F.col("body")))
+    v = parse_json(strip_bom(F.col("body")))
     rows = bodies.withColumn("__v", v)
     x = F.col("__v")
     root = F.lit("$")
@@ -159,7 +159,7 @@ def schema_errors_long(report: DataFrame, key: str = "request_id") -> DataFrame:
 def conform_plans(docs: DataFrame) -> DataFrame:
     """Model-level conformance of stored documents (column ``doc``): cast numbers and the
     date, and accept a plan only when every required value is present and casts."""
-    v = F.try_parse_json(strip_bom(F.col("doc")))
+    v = parse_json(strip_bom(F.col("doc")))
     rows = docs.withColumn("__v", v)
 
     def text(x: Column) -> Column:
@@ -168,7 +168,7 @@ def conform_plans(docs: DataFrame) -> DataFrame:
 
     def number(x: Column) -> Column:
         k = _kind(x)
-        s = F.trim(F.try_variant_get(x, "$", "string"))
+        s = F.regexp_replace(F.try_variant_get(x, "$", "string"), r"^\s+|\s+$", "")
         return F.when(k == "number", F.try_variant_get(x, "$", "double")).when(
             (k == "string") & s.rlike(DECIMAL_TEXT), s.try_cast("double")
         )

@@ -385,8 +385,8 @@ def agg_daily_plan_costs(facts: DataFrame, old: DataFrame | None = None) -> Data
     upserted on both keys."""
     new = facts.groupBy(F.col("creation_date_key").alias("date_key"), "plan_type_code").agg(
         F.count_distinct("plan_id").alias("total_plans"),
-        round_half_up(F.avg("deductible")).cast("decimal(10,2)").alias("avg_deductible"),
-        round_half_up(F.avg("copay")).cast("decimal(10,2)").alias("avg_copay"),
+        round_half_up(F.sum("deductible") / F.count("deductible")).cast("decimal(10,2)").alias("avg_deductible"),
+        round_half_up(F.sum("copay") / F.count("copay")).cast("decimal(10,2)").alias("avg_copay"),
         F.sum("total_cost_shares").cast("decimal(14,2)").alias("total_cost_shares"),
     )
     if old is None:
@@ -396,8 +396,8 @@ def agg_daily_plan_costs(facts: DataFrame, old: DataFrame | None = None) -> Data
 
 def agg_monthly_service_costs(service_facts: DataFrame, plan_facts: DataFrame) -> DataFrame:
     """Per year, month, service and plan type: service facts, rounded mean cost, summed costs."""
-    types = plan_facts.select("plan_id", "plan_type_code")
-    rows = service_facts.join(types, "plan_id")
+    types = plan_facts.select("plan_key", "plan_type_code")
+    rows = service_facts.join(types, "plan_key")
     return rows.groupBy(
         (F.col("date_key") / 10000).cast("int").alias("year"),
         ((F.col("date_key") / 100).cast("int") % 100).cast("int").alias("month"),
@@ -405,7 +405,7 @@ def agg_monthly_service_costs(service_facts: DataFrame, plan_facts: DataFrame) -
         "plan_type_code",
     ).agg(
         F.count(F.lit(1)).alias("total_services"),
-        round_half_up(F.avg("total_service_cost")).cast("decimal(10,2)").alias("avg_service_cost"),
+        round_half_up(F.sum("total_service_cost") / F.count("total_service_cost")).cast("decimal(10,2)").alias("avg_service_cost"),
         F.sum("copay").cast("decimal(14,2)").alias("total_copay"),
         F.sum("deductible").cast("decimal(14,2)").alias("total_deductible"),
     )
@@ -415,13 +415,13 @@ def snapshot_plan_metrics(plan_facts: DataFrame, service_facts: DataFrame, snaps
     """Per plan type and organisation, over plans created by ``snapshot_date``."""
     key = int(snapshot_date.strftime("%Y%m%d"))
     plans = plan_facts.filter(F.col("creation_date_key") <= F.lit(key))
-    per_plan = service_facts.groupBy("plan_id").agg(F.count(F.lit(1)).alias("__svc"))
-    rows = plans.join(per_plan, "plan_id", "left")
+    per_plan = service_facts.groupBy("plan_key").agg(F.count(F.lit(1)).alias("__svc"))
+    rows = plans.join(per_plan, "plan_key", "left")
     return rows.groupBy("plan_type_code", "org_id").agg(
         F.count(F.lit(1)).alias("total_plans_count"),
         F.coalesce(F.sum("__svc"), F.lit(0)).cast("bigint").alias("total_services_count"),
-        round_half_up(F.avg("deductible")).cast("decimal(10,2)").alias("avg_deductible"),
-        round_half_up(F.avg("copay")).cast("decimal(10,2)").alias("avg_copay"),
+        round_half_up(F.sum("deductible") / F.count("deductible")).cast("decimal(10,2)").alias("avg_deductible"),
+        round_half_up(F.sum("copay") / F.count("copay")).cast("decimal(10,2)").alias("avg_copay"),
         F.min("deductible").alias("min_deductible"),
         F.max("deductible").alias("max_deductible"),
         F.sum("total_cost_shares").cast("decimal(14,2)").alias("total_plan_value"),

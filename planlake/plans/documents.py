@@ -32,31 +32,35 @@ def changed_plans(spark: SparkSession, root: str) -> DataFrame:
     return D.changed_plans(_requests(spark, root, ["GET"]), _store(spark, root))
 
 
-def apply_plan_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the whole request batch, write the new store version, change log, queue
-    messages and broker records, and return each request's outcome."""
+def _applied(spark: SparkSession, root: str, methods: list[str] | None = None, without_id: str = "invalid") -> DataFrame:
+    """Apply the requests of some methods, write the new store version, change log, queue
+    messages and broker records, and return the outcomes."""
     out = new_run_dir(spark, "plan-requests")
-    apply_requests_job(_requests(spark, root), _store(spark, root), out)
-    return spark.read.parquet(f"{out}/outcomes").select("request_id", "outcome")
+    apply_requests_job(_requests(spark, root, methods), _store(spark, root), out, without_id=without_id)
+    return spark.read.parquet(f"{out}/outcomes")
+
+
+def apply_plan_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of every request of the whole batch."""
+    return _applied(spark, root).select("request_id", "outcome")
 
 
 def insert_plans(spark: SparkSession, root: str) -> DataFrame:
-    out = D.apply_plan_requests(_requests(spark, root, ["POST"]), _store(spark, root))
+    out = _applied(spark, root, ["POST"])
     return out.select("request_id", F.col("key").alias("object_id"), "outcome")
 
 
 def replace_plans(spark: SparkSession, root: str) -> DataFrame:
-    out = D.apply_plan_requests(_requests(spark, root, ["PUT"]), _store(spark, root))
+    out = _applied(spark, root, ["PUT"], without_id="not_found")
     return out.select("request_id", F.col("key").alias("plan_id"), "outcome")
 
 
 def append_plan_services(spark: SparkSession, root: str) -> DataFrame:
-    return D.append_plan_services(D.apply_plan_requests(_requests(spark, root, ["PATCH"]), _store(spark, root)))
+    return D.append_plan_services(_applied(spark, root, ["PATCH"], without_id="not_found"))
 
 
 def delete_plans(spark: SparkSession, root: str) -> DataFrame:
-    store = _store(spark, root)
-    return D.delete_plans(D.apply_plan_requests(_requests(spark, root, ["DELETE"]), store), store)
+    return D.delete_plans(_applied(spark, root, ["DELETE"], without_id="not_found"), _store(spark, root))
 
 
 # ---------------------------------------------------------------- DuckDB statements of the results

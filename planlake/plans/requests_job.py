@@ -17,11 +17,12 @@ from planlake.operators import documents as D
 from planlake.operators import events as E
 
 
-def apply_requests_job(requests: DataFrame, store: DataFrame, out: str, publish_dialect_b: bool = True) -> dict[str, str]:
+def apply_requests_job(requests: DataFrame, store: DataFrame, out: str, publish_dialect_b: bool = True,
+                       without_id: str = "invalid") -> dict[str, str]:
     """Apply ``requests`` to ``store`` and write the outputs under ``out``.
     Returns each output's write status (``written`` or the reason it failed)."""
     spark = requests.sparkSession
-    D.apply_plan_requests(requests, store).write.parquet(f"{out}/outcomes")
+    D.apply_plan_requests(requests, store, without_id).write.parquet(f"{out}/outcomes")
     outcomes = spark.read.parquet(f"{out}/outcomes")
     D.change_log(outcomes).write.parquet(f"{out}/changes")
     changes = spark.read.parquet(f"{out}/changes")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every planlake job expects; AQE re-plans joins and coalesces
 # shuffle partitions at run time, skew-join splits hot plan keys.
@@ -46,6 +48,19 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def read_if_there(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` returns, or None if its path does not exist or holds no file yet.
+
+    Any other storage error is raised, so that it is never taken for an empty table.
+    """
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     base = shared_dir(spark)

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planlake.functions import parse_json
 from planlake.schemas import EVENT_A, EVENT_B
 from planlake.sources.plans import read_table
 
@@ -35,15 +36,26 @@ def read_records(spark: SparkSession, root: str) -> DataFrame:
 def header(name: str) -> Column:
     """First value of a header (headers may repeat), decoded as UTF-8."""
     first = F.get(F.filter(F.col("headers"), lambda h: h["key"] == F.lit(name)), 0)
-    return F.decode(first.getField("value"), "UTF-8")
+    return _utf8(first.getField("value"))
+
+
+def _utf8(data: Column) -> Column:
+    """Binary as text; null where it is not valid UTF-8."""
+    return F.try_validate_utf8(data.cast("string"))
 
 
 def value_text() -> Column:
-    return F.decode(F.col("value"), "UTF-8")
+    return _utf8(F.col("value"))
+
+
+def instant(text: Column) -> Column:
+    """An ISO-8601 date and time as a timestamp; null for anything less, such as a bare year or time."""
+    whole = text.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?$")
+    return F.when(whole, F.try_to_timestamp(text))
 
 
 def is_object(text: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
+    return F.coalesce(F.schema_of_variant(parse_json(text)).startswith("OBJECT"), F.lit(False))
 
 
 def _case(col: Column, mapping: dict[str, str]) -> Column:
@@ -83,7 +95,7 @@ def decode_plan_events(records: DataFrame) -> DataFrame:
         F.when(is_a, F.lit("A")).otherwise(F.lit("B")).alias("dialect"),
         op.alias("op"),
         F.when(F.col("__obj"), plan_id).alias("plan_id"),
-        F.when(F.col("__obj"), F.try_to_timestamp(ts_text)).alias("event_time"),
+        F.when(F.col("__obj"), instant(ts_text)).alias("event_time"),
         "header_type",
         agrees.alias("header_agrees"),
         "timestamp",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planlake.functions import strip_bom
+from planlake.functions import parse_json, strip_bom
 
 NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
 
@@ -19,7 +19,7 @@ def parse_plan_payloads(bodies: DataFrame) -> DataFrame:
     """Typed plan fields of every body (column ``body``); ``malformed`` when the text
     is not one JSON value.  Fields keep their JSON type: strings as strings, numbers
     as numbers, else null."""
-    v = F.try_parse_json(strip_bom(F.col("body")))
+    v = parse_json(strip_bom(F.col("body")))
     rows = bodies.filter(F.col("body").isNotNull()).withColumn("__v", v)
     x = F.col("__v")
     links = F.try_variant_get(x, "$.linkedPlanServices", "array<variant>")

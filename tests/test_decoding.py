@@ -5,11 +5,12 @@ import json
 
 from pyspark.sql import functions as F
 
+from planlake.functions import parse_json
 from planlake.operators import events as E
 from planlake.operators import search as X
 from planlake.operators import validation as Q
 from planlake.sources.changes import conform_legacy_plans, export_to_api_text, normalize_plan_exports
-from planlake.sources.events import decode_plan_events
+from planlake.sources.events import decode_plan_events, instant
 from planlake.sources.payloads import parse_plan_payloads
 from tests.helpers import link, plan, plans, store
 
@@ -110,3 +111,15 @@ def test_export_form_is_unwrapped(spark):
     assert "_id" not in parsed["planCostShares"] and "_id" not in parsed["linkedPlanServices"][0]
     legacy = conform_legacy_plans(changes).first()
     assert (legacy.deductible, legacy.copay, legacy.service_ids, legacy.service_names) == (700.0, 0.0, ["svc-1"], ["Scan"])
+
+
+def test_text_after_a_json_value_and_partial_times(spark):
+    rows = [('{"a":1}', "2024-01-02T03:04:05Z"), ('{"a":1} xyz', "2024"), ("[1]]", "10:00"), ("null", None), ("", "2024-01-02T03:04:05.5+01:00")]
+    got = spark.createDataFrame(rows, "t string, at string").select(parse_json("t").isNotNull().alias("ok"), instant(F.col("at")).alias("at"))
+    assert [(r.ok, r.at is not None) for r in got.collect()] == [(True, True), (False, False), (False, False), (True, False), (False, True)]
+
+
+def test_invalid_utf8_is_malformed(spark):
+    rows = [("care.plans", 0, 1, bytearray(b'{"planId":"\xff"}'), [], dt.datetime(2024, 1, 1))]
+    schema = "topic string, partition int, offset long, value binary, headers array<struct<key string, value binary>>, timestamp timestamp"
+    assert [r.op for r in decode_plan_events(spark.createDataFrame(rows, schema)).collect()] == ["malformed"]

@@ -90,3 +90,24 @@ def test_patch_keeps_stored_links_and_appends_repeats(spark):
     out = D.apply_plan_requests(requests(spark, [("PATCH", "plan-f1-0001", tag, patch)]), docs)
     res = D.append_plan_services(out).first()
     assert (res.appended, res.links_count) == (2, 4)
+
+
+def test_changed_documents_keep_their_keys_and_id(spark):
+    stored = one_plan() | {"extra": {"kept": [1, None]}}
+    text = json.dumps(stored)
+    tag = store(spark, [text]).select(etag("doc")).first()[0]
+    patch = {"objectId": "plan-f1-0001", "objectType": "plan", "linkedPlanServices": [link("ps-new", "svc-n", "New", 1, 2)]}
+    other = json.dumps(plan("another-id-1") | {"note": 'a "b"'})
+    for row, check in (
+        (("PATCH", "plan-f1-0001", tag, json.dumps(patch)), lambda d: (d["extra"], len(d["linkedPlanServices"])) == ({"kept": [1, None]}, 3)),
+        (("PUT", "plan-f1-0001", tag, other), lambda d: (d["objectId"], d["note"]) == ("plan-f1-0001", 'a "b"')),
+    ):
+        done = D.apply_plan_requests(requests(spark, [row]), store(spark, [text]))
+        done = spark.createDataFrame(done.collect(), done.schema)  # the job writes the outcomes first, too
+        assert check(json.loads(D.change_log(done).first()["doc"]))
+
+
+def test_invalid_request_holds_its_plans_turn(spark):
+    rows = [("PUT", "plan-f1-0001", None, "{}"), ("DELETE", "plan-f1-0001", None, None), ("DELETE", None, None, None)]
+    done = D.apply_plan_requests(requests(spark, rows), store(spark, [one_plan()]), without_id="not_found")
+    assert {r.request_id: r.outcome for r in done.collect()} == {1: "invalid", 2: "deferred", 3: "not_found"}

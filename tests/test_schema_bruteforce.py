@@ -121,15 +121,15 @@ def test_request_outcomes_match_python(spark, sf01):
         key = key or None
         keyed.append((r, key, ok and key is not None and r.method in ("POST", "PUT", "PATCH", "DELETE", "GET")))
     first = {}
-    for r, key, valid in keyed:
-        if valid:
+    for r, key, _ in keyed:
+        if key is not None:
             first.setdefault(key, r.request_id)
     want = {}
     for r, key, valid in keyed:
-        if not valid:
-            want[r.request_id] = "invalid"
-        elif first[key] != r.request_id:
+        if key is not None and first[key] != r.request_id:
             want[r.request_id] = "deferred"
+        elif not valid:
+            want[r.request_id] = "invalid"
         elif r.method == "POST":
             want[r.request_id] = "exists" if key in stored else "created"
         elif key not in stored:
