@@ -7,6 +7,8 @@ asked, where the scores of each document's n-grams are summed.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -14,38 +16,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from planlake.llm.mixing import word_count
 from planlake.llm.storage import read_table
 
 BLOCK_DOCS = 4096
 BACKOFF = 0.4
-KNOWN_MAX = 1_000_000  # words a worker remembers
+CHUNK_BYTES = 1 << 20  # texts hashed together
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+ALL_WORDS = np.uint64(0)  # stands for every word, so that the corpus size travels with the other counts
 
+# A word's hash is the sum of its bytes' values, each times a power of BASE for its place in the word.
+BYTE_VALUES = np.array([xxhash.xxh64_intdigest(bytes([b])) for b in range(256)], np.uint64)
+BASE = 0x27D4EB2F165667C5
+SPACES = np.zeros(256, bool)
+SPACES[[32, *range(9, 14)]] = True
 
-class KnownWords(dict):
-    """64-bit hash of each word, computed when it is first asked for."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > KNOWN_MAX:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
+@lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of BASE and of its inverse modulo 2**64."""
+    bases = np.array([BASE, pow(BASE, -1, 1 << 64)], np.uint64)
+    up, down = (np.cumprod(np.append(np.uint64(1), np.full(size - 1, b))) for b in bases)
+    return up, down
 
 
-_WORDS = KnownWords()
+def _hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of ``data`` starts, and its 64-bit hash; ``data`` ends with white space."""
+    raw = np.frombuffer(data, np.uint8)
+    edges = np.flatnonzero(np.diff(SPACES[raw], prepend=True))
+    starts, ends = edges[::2], edges[1::2]
+    up, down = _powers(max(2 * CHUNK_BYTES, 1 << len(raw).bit_length()))
+    upto = np.cumsum(BYTE_VALUES[raw] * up[: len(raw)])
+    before = np.where(starts > 0, upto[starts - 1], np.uint64(0))
+    return starts, (upto[ends - 1] - before) * down[starts]
 
 
 def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words and of the pairs that end at them, and the number of words of each text."""
-    hashes = []
+    hashes, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    chunk: list[bytes] = []
+
+    def close() -> None:
+        starts, found = _hash_words(b"".join(chunk))
+        hashes.append(found)
+        sizes.append(np.diff(np.searchsorted(starts, np.cumsum([len(t) for t in chunk])), prepend=0))
+        chunk.clear()
+
+    held = 0
     for text in texts:
-        words = (text.as_py() or "").lower().encode("utf-8", "surrogatepass").split()
-        hashes.append(np.fromiter(map(_WORDS.__getitem__, words), np.uint64, len(words)))
-    words = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
+        chunk.append((text.as_py() or "").lower().encode("utf-8", "surrogatepass") + b"\n")
+        held += len(chunk[-1])
+        if held >= CHUNK_BYTES:
+            close()
+            held = 0
+    if chunk:
+        close()
+    words = np.concatenate(hashes)
     before = np.append(np.zeros(1, np.uint64), words[:-1])[: len(words)]
     pairs = (before * MIX[0] ^ (before >> np.uint64(31))) + words * MIX[1]
-    return words, pairs ^ (pairs >> np.uint64(29)), np.array([len(h) for h in hashes], np.int64)
+    return words, pairs ^ (pairs >> np.uint64(29)), np.concatenate(sizes)
+
+
+def _pack(grams: np.ndarray) -> bytes:
+    """Sorted hashes as differences, equal places of all numbers together, which compresses well."""
+    return np.diff(grams, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    places = np.frombuffer(data, np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(places.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
 def _first_words(sizes: np.ndarray) -> np.ndarray:
@@ -63,31 +101,27 @@ def score_ngrams(docs: DataFrame, min_pairs: int = 2) -> DataFrame:
     ``text`` and ignores other columns.  Texts without words, also null ones, have log_prob 0 and no
     score.  One row per input row.
     """
-    total, rows = docs.agg(F.coalesce(F.sum(word_count(F.col("text"))), F.lit(0)), F.count(F.lit(1))).first()
+    rows = docs.count()
     bits = (rows // (2 * BLOCK_DOCS)).bit_length()  # owners grow with the corpus
     blocks = max(1, -(-rows // BLOCK_DOCS))
 
-    def asked(block: pa.Table) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
+    def send(block: pa.Table) -> pa.Table:
         words, pairs, sizes = _grams(block["text"])
         grams, counts = np.unique(np.concatenate((words, pairs[~_first_words(sizes)])), return_counts=True)
-        return grams, counts, (words, pairs, sizes)
-
-    def send(block: pa.Table) -> pa.Table:
-        grams, counts, _ = asked(block)
+        grams, counts = np.append(ALL_WORDS, grams), np.append(len(words), counts)
         owners = (grams >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(grams), np.int64)
         starts = np.flatnonzero(np.diff(owners, prepend=-1))
-        split = lambda x: [p.tobytes() for p in np.split(x, starts[1:])] if len(x) else []
         return pa.table(
             {
                 "owner": pa.array(owners[starts]),
                 "block": pa.array([block["block"][0].as_py()] * len(starts), pa.int64()),
-                "grams": pa.array(split(grams), pa.binary()),
-                "counts": pa.array(split(counts.astype(np.uint32)), pa.binary()),
+                "grams": pa.array([_pack(g) for g in np.split(grams, starts[1:])], pa.binary()),
+                "counts": pa.array([c.tobytes() for c in np.split(counts.astype(np.uint32), starts[1:])], pa.binary()),
             }
         )
 
     def answer(asks: pa.Table) -> pa.Table:
-        grams = [np.frombuffer(g.as_py(), np.uint64) for g in asks["grams"]]
+        grams = [_unpack(g.as_py()) for g in asks["grams"]]
         counts = np.concatenate([np.frombuffer(c.as_py(), np.uint32) for c in asks["counts"]])
         _, where = np.unique(np.concatenate(grams), return_inverse=True)
         sums = np.bincount(where, counts).astype(np.int64)[where]
@@ -95,13 +129,14 @@ def score_ngrams(docs: DataFrame, min_pairs: int = 2) -> DataFrame:
         return pa.table({"block": asks["block"], "owner": asks["owner"], "sums": pa.array([p.tobytes() for p in parts], pa.binary())})
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        grams, _, (words, pairs, sizes) = asked(block)
-        sums = np.concatenate([np.zeros(0, np.int64)] + [np.frombuffer(s.as_py(), np.int64) for s in answers.sort_by("owner")["sums"]])
+        words, pairs, sizes = _grams(block["text"])
         first = _first_words(sizes)
-        alone = sums[np.searchsorted(grams, words)]
-        logs = np.log(alone / max(total, 1)) + np.where(first, 0.0, np.log(BACKOFF))
         later = np.flatnonzero(~first)
-        together = sums[np.searchsorted(grams, pairs[later])]
+        _, where = np.unique(np.concatenate((words, pairs[later])), return_inverse=True)
+        sums = np.concatenate([np.frombuffer(s.as_py(), np.int64) for s in answers.sort_by("owner")["sums"]])
+        total, found = sums[0], sums[1:][where]
+        alone, together = found[: len(words)], found[len(words) :]
+        logs = np.log(alone / max(total, 1)) + np.where(first, 0.0, np.log(BACKOFF))
         seen = together >= min_pairs
         logs[later[seen]] = np.log(together[seen] / alone[later[seen] - 1])
         upto = np.append(0.0, np.cumsum(logs))
@@ -110,7 +145,8 @@ def score_ngrams(docs: DataFrame, min_pairs: int = 2) -> DataFrame:
         mean = pa.array(log_prob / np.maximum(sizes, 1), mask=sizes == 0)
         return pa.table({"doc_id": block["doc_id"], "n_words": pa.array(sizes), "log_prob": pa.array(log_prob), "score": mean})
 
-    by_block = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")).groupBy("block")
+    # The text takes part so that rows without an id spread over the blocks.
+    by_block = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")).groupBy("block")
     asks = by_block.applyInArrow(send, "owner long, block long, grams binary, counts binary")
     answers = asks.groupBy("owner").applyInArrow(answer, "block long, owner long, sums binary")
     fields = [T.StructField("n_words", T.LongType())] + [T.StructField(c, T.DoubleType()) for c in ("log_prob", "score")]
