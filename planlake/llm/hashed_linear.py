@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 
 FEATURE_BITS = 20
-KNOWN_MAX = 1_000_000  # words a worker remembers
+KNOWN_MAX = 200_000  # words a worker remembers
 WORDS = re.compile(r"\w+")
 # Odd multipliers that keep single words, pairs and pairs with a gap apart.
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)

@@ -28,7 +28,7 @@ from planlake.llm.storage import read_table, stored
 PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 GROUP_PIECES = 1 << 14  # pieces that one task packs together
 SEARCH_STEPS = 500  # fillings tried around one piece before the best so far is taken
-KNOWN_MAX = 1_000_000  # words a worker remembers
+KNOWN_MAX = 200_000  # words a worker remembers
 CHUNK_WORDS = 1 << 20  # words held at once
 
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planlake.llm.hashed_linear import FEATURE_BITS, KnownHashes, score_texts, train_ftrl
+from planlake.llm.hashed_linear import FEATURE_BITS, KNOWN_MAX, KnownHashes, score_texts, train_ftrl
 from planlake.llm.storage import read_table, stored
 from planlake.llm.toxicity import LinearModel
 
@@ -95,7 +95,7 @@ class KnownShapes(KnownHashes):
 
     def __missing__(self, word: str) -> int:
         shape = re.sub(r"(.)\1+", r"\1\1", re.sub(r"[^\W\d_]", lambda m: "A" if m[0].isupper() else "a", re.sub(r"\d", "0", word)))
-        if len(self) > 1_000_000:
+        if len(self) > KNOWN_MAX:
             self.clear()
         value = self[word] = zlib.crc32(shape.encode("utf-8", "surrogatepass")) + 1
         return value

@@ -21,7 +21,7 @@ from planlake.llm.storage import read_table
 
 # The split pattern that byte-level BPE vocabularies are made with.
 PRE_TOKENS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-KNOWN_MAX = 1_000_000  # pre-tokens a worker remembers
+KNOWN_MAX = 200_000  # pre-tokens a worker remembers
 CHUNK_CHARS = 1 << 21  # characters whose pre-tokens are held at once
 
 
