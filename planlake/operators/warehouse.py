@@ -365,8 +365,8 @@ def build_fact_service_costs(services: DataFrame, plans: DataFrame, dim_plan: Da
         "deductible",
         "copay",
         "total_service_cost",
-        # One fact per plan key and link position; positions stay below 2^20.
-        (F.col("plan_key") * F.lit(1 << 20) + F.col("position")).cast("bigint").alias("fact_service_cost_key"),
+        # One fact per plan key and link position.
+        F.concat_ws("-", F.col("plan_key").cast("string"), F.col("position").cast("string")).alias("fact_service_cost_key"),
     )
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from planlake.operators import warehouse as W
-from planlake.plans.warehouse_load import load_warehouse, read_warehouse
+from planlake.plans.warehouse_load import MANIFEST, latest_run, load_warehouse, read_warehouse
 from tests.helpers import link, plan, plans
 
 RUN = dt.datetime(2025, 1, 2, 3, 4, 5)
@@ -130,3 +130,12 @@ def test_history_mode_load_keeps_old_facts_on_old_key(spark, tmp_path):
     assert facts == {versions[0].plan_key: 100.0, versions[1].plan_key: 200.0}
     assert wh["dim_plan"].filter("plan_id = 'p-000002'").count() == 1
     assert W.check_warehouse_constraints(wh).count() == 0
+
+
+def test_the_run_published_last_is_read_whatever_its_run_time(spark, tmp_path):
+    root = str(tmp_path)
+    for path, sequence in (("second", 2), ("third", 3), ("first", 1)):
+        row = (f"run-{path}", path, dt.datetime(2024, 1, 4 - sequence), sequence)
+        spark.createDataFrame([row], MANIFEST).write.mode("append").json(f"{root}/_manifest")
+    assert latest_run(spark, root) == ("third", 3)
+    assert latest_run(spark, f"{root}/none") == (None, 0)
