@@ -1,8 +1,13 @@
 import base64
+import gzip
 import hashlib
 import re
+import zlib
 
-from planlake.llm.warc import derive_records, split_head
+import pyarrow as pa
+import pytest
+
+from planlake.llm.warc import derive, derive_records, split_head
 
 PAGE = (
     '<html><head><title>A &amp; B</title><style>p{x}</style></head><body><!-- no --><p>One <b>two</b></p>'
@@ -39,3 +44,59 @@ def test_both_records_round_trip(spark):
         assert headers["WARC-Payload-Digest"] == "sha1:GIVEN" == r.source_headers["WARC-Payload-Digest"]
         assert headers["WARC-Block-Digest"] == "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
         assert re.fullmatch(r"<urn:uuid:[0-9a-f-]{36}>", headers["WARC-Record-ID"])
+
+
+def derived(body, *headers):
+    """Content by record type for a made-up response with these HTTP headers."""
+    http = "\r\n".join(["HTTP/1.1 200 OK", *headers, "", ""]).encode() + body
+    return {r["record_type"]: r["content"] for r in derive(b"WARC/1.1\r\nWARC-Type: response\r\n\r\n" + http)}
+
+
+def chunked(body, size=50):
+    parts = [body[i : i + size] for i in range(0, len(body), size)]
+    return b"".join(b"%x;a=b\r\n%s\r\n" % (len(p), p) for p in parts) + b"0\r\n\r\n"
+
+
+def brotli(body):
+    return pa.Codec("brotli").compress(body, asbytes=True)
+
+
+@pytest.mark.parametrize(
+    "body, headers",
+    [
+        (gzip.compress(PAGE), ["Content-Encoding: gzip"]),
+        (gzip.compress(PAGE[:90]) + gzip.compress(PAGE[90:]), ["Content-Encoding: x-gzip"]),
+        (zlib.compress(PAGE), ["Content-Encoding: deflate"]),
+        (zlib.compress(PAGE)[2:-4], ["Content-Encoding: deflate"]),
+        (brotli(PAGE), ["Content-Encoding: br"]),
+        (pa.Codec("zstd").compress(PAGE, asbytes=True), ["Content-Encoding: zstd"]),
+        (chunked(PAGE), ["Transfer-Encoding: chunked"]),
+        (chunked(brotli(gzip.compress(PAGE))), ["transfer-encoding: Chunked", "content-encoding: gzip, br"]),
+        (chunked(gzip.compress(PAGE)), ["Transfer-Encoding: gzip, chunked"]),
+        (PAGE, ["Transfer-Encoding: chunked", "Content-Encoding: gzip"]),
+        (PAGE, ["Content-Encoding: br"]),
+    ],
+)
+def test_codings_are_undone(body, headers):
+    for kind in (["Content-Type: text/html; charset=utf-8"], []):
+        got = derived(body, *kind, *headers)
+        assert got["conversion"] == "One two\nthree\n1 < 2 é"
+        assert "title: A & B\r\n" in got["metadata"] and "outlink: /x?a=1&b=2\r\n" in got["metadata"]
+
+
+@pytest.mark.parametrize("pack, name", [(gzip.compress, "gzip"), (brotli, "br")])
+def test_cut_off_bodies_keep_their_start(pack, name):
+    words = " ".join(hashlib.md5(b"%d" % i).hexdigest() for i in range(9000))
+    packed = pack(words.encode())
+    got = derived(packed[: len(packed) // 2], "Content-Type: text/html", f"Content-Encoding: {name}")["conversion"]
+    assert words.startswith(got) and len(got) > 0.4 * len(words)
+
+
+def test_only_text_is_converted():
+    image = b"\x89PNG\r\n\x1a\n\x00\x00\x00\rIHDR<a href='/x'>"
+    for headers in (["Content-Type: image/png"], [], ["Content-Type: image/png", "Transfer-Encoding: chunked"]):
+        got = derived(image, *headers)
+        assert set(got) == {"metadata"} and "outlink" not in got["metadata"] and "http-status" in got["metadata"]
+    assert set(derived(image, "Content-Type: text/html", "Content-Encoding: compress")) == {"metadata"}
+    assert derived(b"a <b> c\n  d", "Content-Type: text/plain")["conversion"] == "a <b> c\n  d"
+    assert derived(gzip.compress(b""), "Content-Type: text/html", "Content-Encoding: gzip")["conversion"] == ""
