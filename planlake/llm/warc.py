@@ -20,9 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Elements whose content is no text of the page, and elements that end a line.
-HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|head)\b.*?(?:</\1\s*>|$)", re.S | re.I)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)(?:</title\s*>|$)", re.S | re.I)
+# Elements whose content is no text of the page, and elements that end a line.  The head needs no
+# end tag; all that it may hold is hidden by itself.  A title without one ends with the head.
+HIDDEN = re.compile(
+    r"<!--.*?(?:-->|$)|<(?:svg|title)\b[^>]*/>|<title\b.*?(?:</title\s*>|(?=</head\s*>|<body\b)|$)"
+    r"|<(script|style|noscript|template|svg)\b.*?(?:</\1\s*>|$)",
+    re.S | re.I,
+)
+TITLE = re.compile(r"<title\b[^>]*(?<!/)>(.*?)(?:</title\s*>|</head\s*>|<body\b|$)", re.S | re.I)
 BREAKS = re.compile(
     r"</?(?:p|div|br|hr|li|ul|ol|dl|dt|dd|tr|table|h[1-6]|article|section|header|footer|nav|main|aside|pre|blockquote|form)\b[^>]*>",
     re.I,

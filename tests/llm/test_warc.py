@@ -100,3 +100,18 @@ def test_only_text_is_converted():
     assert set(derived(image, "Content-Type: text/html", "Content-Encoding: compress")) == {"metadata"}
     assert derived(b"a <b> c\n  d", "Content-Type: text/plain")["conversion"] == "a <b> c\n  d"
     assert derived(gzip.compress(b""), "Content-Type: text/html", "Content-Encoding: gzip")["conversion"] == ""
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><meta charset=utf-8><title>T</title><style>p{x}</style><body>one<p><a href=/x>two</a>",
+        "<head><title>T</title><link href=a><script>var a</script><p>one</p><a href=/x>two</a>",
+        "<head><title>T</head><body>one<p><a href=/x>two</a>",
+        '<title>T</title><svg class="a"/>one<br><svg/><a href=/x>two</a><svg><path d="M0"/>no</svg>',
+    ],
+)
+def test_open_heads_and_empty_drawings_hide_nothing_else(page):
+    got = derived(page.encode(), "Content-Type: text/html")
+    assert got["conversion"] == "one\ntwo"
+    assert "title: T\r\n" in got["metadata"] and "outlink: /x\r\n" in got["metadata"]
