@@ -46,6 +46,7 @@ SNIFFED = 1445  # bytes looked at to tell text from other data
 CHUNK = re.compile(rb"(?:\r?\n)?([0-9a-f]+)[ \t]*(?:;[^\n]*)?\r?\n", re.I)
 PIECE = 1024  # compressed bytes read at once; a damaged piece is lost as a whole
 
+HEADERS = T.ArrayType(T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.StringType())]))
 DERIVED = T.StructType(
     [
         T.StructField("record_type", T.StringType()),
@@ -54,7 +55,7 @@ DERIVED = T.StructType(
         T.StructField("target_uri", T.StringType()),
         T.StructField("date", T.StringType()),
         T.StructField("block_digest", T.StringType()),
-        T.StructField("source_headers", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("source_headers", HEADERS),
         T.StructField("content", T.StringType()),
         T.StructField("record", T.BinaryType()),
     ]
@@ -66,21 +67,31 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def split_head(data: bytes) -> tuple[str, dict[str, str], bytes]:
+def split_head(data: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     """First line, headers and body of a WARC record or HTTP message; lines that go on are joined.
 
-    Of repeated headers the first counts.  Without an empty line all is head.
+    Headers are kept in order, repeated ones too.  Without an empty line all is head.
     """
     head, _, body = data.partition(b"\r\n\r\n")
     lines = re.sub(r"\r?\n[ \t]+", " ", head.decode("utf-8", "replace")).splitlines() or [""]
-    headers: dict[str, str] = {}
+    headers = []
     for line in lines[1:]:
         name, colon, value = line.partition(":")
         if colon:
-            headers.setdefault(name.strip(), value.strip())
+            headers.append((name.strip(), value.strip()))
     return lines[0], headers, body
 
 
+def first_values(headers: list[tuple[str, str]]) -> dict[str, str]:
+    """The first value of each header by its name in lower case."""
+    return {name.lower(): value for name, value in reversed(headers)}
+
+
+def all_values(headers: list[tuple[str, str]], wanted: str) -> str:
+    """The values of a header that holds a list, which may be spread over several lines."""
+    return ",".join(value for name, value in headers if name.lower() == wanted)
+
+
 def join_chunks(data: bytes) -> bytes | None:
     """The body sent in chunks, as far as it goes; None if ``data`` is not chunked."""
     found, size = [], CHUNK.match(data)
@@ -177,16 +188,16 @@ def derive(record: bytes) -> list[dict]:
     Bodies that are no text, or whose content coding is unknown, have no conversion record.
     """
     version, warc, block = split_head(record)
-    named = {k.lower(): v for k, v in warc.items()}
+    named = first_values(warc)
     if not version.startswith("WARC/") or named.get("warc-type", "").lower() != "response":
         return []
     length = named.get("content-length", "")
     block = block[: int(length)] if length.isdecimal() else block
     status, http, payload = split_head(block)
-    http_named = {k.lower(): v for k, v in http.items()}
-    whole = undo_codings(payload, http_named.get("transfer-encoding", ""))
+    http_named = first_values(http)
+    whole = undo_codings(payload, all_values(http, "transfer-encoding"))
     payload = payload if whole is None else whole
-    body = undo_codings(payload, http_named.get("content-encoding", ""))
+    body = undo_codings(payload, all_values(http, "content-encoding"))
     media_type = (http_named.get("content-type") or named.get("warc-identified-payload-type", "")).split(";")[0].strip().lower()
     if UNKNOWN_TYPES.match(media_type):
         media_type = "" if BINARY.search((body or b"")[:SNIFFED]) else "text/html"
@@ -196,7 +207,7 @@ def derive(record: bytes) -> list[dict]:
     title = TITLE.search(page) if has_tags else None
     links = [html.unescape(a or b or c) for a, b, c in LINKS.findall(HIDDEN.sub(" ", page))] if has_tags else []
     fields = [("http-status", status), ("title", " ".join(html.unescape(title[1]).split()) if title else "")]
-    fields += [(f"http-{k.lower()}", v) for k, v in http.items()] + [("outlink", link) for link in links]
+    fields += [(f"http-{k.lower()}", v) for k, v in http] + [("outlink", link) for link in links]
     metadata = "".join(f"{k}: {' '.join(v.split())}\r\n" for k, v in fields if v)
 
     source = named.get("warc-record-id", "")
@@ -226,7 +237,7 @@ def derive(record: bytes) -> list[dict]:
                 "target_uri": headers["WARC-Target-URI"] or None,
                 "date": headers["WARC-Date"] or None,
                 "block_digest": headers["WARC-Block-Digest"],
-                "source_headers": list(warc.items()),
+                "source_headers": warc,
                 "content": content,
                 "record": write_record(headers, data),
             }
@@ -239,7 +250,7 @@ def derive_records(responses: DataFrame, key: str = "page_id") -> DataFrame:
 
     Other columns are ignored.  Null, truncated-to-nothing and non-response records give no row;
     repeated rows give repeated records with the same ids.  Besides the derived record's bytes each
-    row has its fields as columns and all WARC headers of the source record.
+    row has its fields as columns and all WARC headers of the source record, in order.
     """
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,6 +263,7 @@ def derive_records(responses: DataFrame, key: str = "page_id") -> DataFrame:
             columns = [pa.array([m[f.name] for m in made], types[f.name]) for f in DERIVED]
             yield pa.RecordBatch.from_arrays([batch[key].take(pa.array(rows, pa.int64())), *columns], [key, *DERIVED.names])
 
-    types = {f.name: pa.string() for f in DERIVED} | {"record": pa.binary(), "source_headers": pa.map_(pa.string(), pa.string())}
+    pairs = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))
+    types = {f.name: pa.string() for f in DERIVED} | {"record": pa.binary(), "source_headers": pairs}
     schema = T.StructType([responses.schema[key], *DERIVED.fields])
     return responses.select(key, F.col("record").cast("binary").alias("record")).mapInArrow(convert, schema)

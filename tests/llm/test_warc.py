@@ -38,10 +38,12 @@ def test_both_records_round_trip(spark):
     assert len({r.record_id for r in got}) == 6
     for r in got:
         version, headers, block = split_head(bytes(r.record))
+        assert len(headers) == len(dict(headers))
+        headers = dict(headers)
         block = block[: int(headers["Content-Length"])]
         assert version == "WARC/1.1" and block.decode() == r.content and bytes(r.record).endswith(block + b"\r\n\r\n")
         assert headers["WARC-Refers-To"] == r.refers_to == f"<urn:uuid:{r.page_id}>"
-        assert headers["WARC-Payload-Digest"] == "sha1:GIVEN" == r.source_headers["WARC-Payload-Digest"]
+        assert headers["WARC-Payload-Digest"] == "sha1:GIVEN" == dict(r.source_headers)["WARC-Payload-Digest"]
         assert headers["WARC-Block-Digest"] == "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
         assert re.fullmatch(r"<urn:uuid:[0-9a-f-]{36}>", headers["WARC-Record-ID"])
 
@@ -115,3 +117,12 @@ def test_open_heads_and_empty_drawings_hide_nothing_else(page):
     got = derived(page.encode(), "Content-Type: text/html")
     assert got["conversion"] == "one\ntwo"
     assert "title: T\r\n" in got["metadata"] and "outlink: /x\r\n" in got["metadata"]
+
+
+def test_repeated_headers_are_kept(spark):
+    record = response().replace(b"WARC-Date:", b"WARC-Concurrent-To: <urn:a>\r\nWARC-Concurrent-To: <urn:b>\r\nWARC-Date:")
+    record = record.replace(b"X-Long:", b"Set-Cookie: a=1\r\nset-cookie: b=2\r\nX-Long:").replace(b"Content-Length: ", b"X-Length: ")
+    for r in derive_records(spark.createDataFrame([(1, record)], "page_id long, record binary")).collect():
+        assert [h.value for h in r.source_headers if h.name == "WARC-Concurrent-To"] == ["<urn:a>", "<urn:b>"]
+        if r.record_type == "metadata":
+            assert "http-set-cookie: a=1\r\nhttp-set-cookie: b=2\r\n" in r.content
