@@ -1,12 +1,14 @@
 """A toxicity score for every document, learnt from the labelled ones.
 
 A logistic regression over hashed words, word pairs and pairs with a gap is trained by
-FTRL-proximal on a bounded sample of labelled rows, each class up to the same number.  Its
-L1 term leaves a few thousand weights, which travel with the scoring function.
+FTRL-proximal on a bounded sample of labelled rows, each class up to the same number; the
+intercept is then set back to the classes' shares among all labelled rows.  Its L1 term leaves a
+few thousand weights, which travel with the scoring function.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -39,6 +41,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = TRA
     """Learn from ``labels(doc_id, toxic)`` outside the held-out part.
 
     The sample is fixed by a hash of the ids; rows without an id, label or document are not used.
+    A class of which only a part is sampled weighs in the scores as if all of it had been.
     Without usable rows the model scores every text near 0.
     """
     usable = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
@@ -67,7 +70,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = TRA
     found = rows.mapInPandas(learn, "indexes array<int>, values array<double>, bias double").first()
     if found is None or not found["bias"]:
         return LinearModel(np.zeros(0, np.int32), np.zeros(0), -35.0)
-    return LinearModel(np.array(found["indexes"], np.int32), np.array(found["values"]), found["bias"])
+    sizes = usable.agg(*(F.count_if(F.col("toxic") == toxic) for toxic in (0, 1))).first()
+    clean, toxic = (min(1.0, rows_per_class / max(size, 1)) for size in sizes)  # the part of each class in the sample
+    bias = found["bias"] + math.log(clean / toxic)
+    return LinearModel(np.array(found["indexes"], np.int32), np.array(found["values"]), bias)
 
 
 def toxicity_score(text: Column, model: LinearModel) -> Column:

@@ -45,6 +45,16 @@ def test_held_out_labels_change_nothing(spark):
     assert one == other
 
 
+def test_scores_keep_the_share_of_toxic_labels(spark):
+    """Made-up texts that tell nothing about their labels score near the toxic share, however many are sampled."""
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, f"word{rng.randrange(50)}") for i in range(4000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(rng.random() < 0.1)) for i in range(4000)], "doc_id long, toxic int")
+    for rows_per_class in (20_000, 1000, 200):
+        scores = [r.score for r in score_documents(docs, labels, rows_per_class).collect()]
+        assert 0.05 < sum(scores) / len(scores) < 0.17
+
+
 def test_no_labels_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
