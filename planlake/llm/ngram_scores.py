@@ -22,6 +22,7 @@ BLOCK_DOCS = 4096
 BACKOFF = 0.4
 CHUNK_BYTES = 1 << 20  # texts hashed together
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+HASH_BITS = np.uint64(0xFFFFFFFFFFFFFF00)  # 56 bits; of ten billion n-grams one in seven million shares its hash
 ALL_WORDS = np.uint64(0)  # stands for every word, so that the corpus size travels with the other counts
 
 # A word's hash is the sum of its bytes' values, each times a power of BASE for its place in the word.
@@ -50,8 +51,11 @@ def _hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return starts, (upto[ends - 1] - before) * down[starts]
 
 
-def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words and of the pairs that end at them, and the number of words of each text."""
+def _grams(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """N-grams of 1 to ``order`` words that lie within a text, and the number of words of each text.
+
+    Each length has an array of hashes and one of the places where these n-grams end among all words.
+    """
     hashes, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     chunk: list[bytes] = []
 
@@ -71,77 +75,82 @@ def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if chunk:
         close()
     words = np.concatenate(hashes)
-    before = np.append(np.zeros(1, np.uint64), words[:-1])[: len(words)]
-    pairs = (before * MIX[0] ^ (before >> np.uint64(31))) + words * MIX[1]
-    return words, pairs ^ (pairs >> np.uint64(29)), np.concatenate(sizes)
+    sizes = np.concatenate(sizes)
+    before = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)  # words before each in its text
+    found, ends = [words], [np.arange(len(words))]
+    last = words
+    for length in range(2, order + 1):
+        last = np.append(np.zeros(1, np.uint64), last[:-1])[: len(words)]
+        last = (last * MIX[0] ^ (last >> np.uint64(31))) + words * MIX[1]
+        last ^= last >> np.uint64(29)
+        ends.append(np.flatnonzero(before >= length - 1))
+        found.append(last[ends[-1]])
+    return [g & HASH_BITS for g in found], ends, sizes
 
 
-def _pack(grams: np.ndarray) -> bytes:
-    """Sorted hashes as differences, equal places of all numbers together, which compresses well."""
-    return np.diff(grams, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with equal places of all of them together, which compresses well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def _unpack(data: bytes) -> np.ndarray:
     places = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(places.T).view(np.uint64).ravel(), dtype=np.uint64)
-
+    return np.ascontiguousarray(places.T).view(np.uint64).ravel()
 
-def _first_words(sizes: np.ndarray) -> np.ndarray:
-    first = np.zeros(int(sizes.sum()) + 1, bool)
-    first[np.cumsum(sizes) - sizes] = True
-    return first[:-1]
 
-
-def score_ngrams(docs: DataFrame, min_pairs: int = 2) -> DataFrame:
+def score_ngrams(docs: DataFrame, order: int = 3, min_count: int = 2) -> DataFrame:
     """Per document: ``doc_id``, ``n_words``, ``log_prob`` (natural, summed) and ``score``, its mean per word.
 
-    A word after another has probability count(pair) / count(word before) if the corpus holds the pair
-    at least ``min_pairs`` times, else 0.4 * count(word) / words in the corpus; a first word has
-    count(word) / words.  Words are lower-cased and split at ASCII white space.  Reads ``doc_id`` and
-    ``text`` and ignores other columns.  Texts without words, also null ones, have log_prob 0 and no
-    score.  One row per input row.
+    A word's probability comes from the longest n-gram of at most ``order`` words that ends at it in its
+    text: count(n-gram) / count(n-gram without the word) if the corpus holds the n-gram at least
+    ``min_count`` times, else 0.4 times the probability from the n-gram one word shorter.  A word alone
+    has count(word) / words in the corpus.  Words are lower-cased and split at ASCII white space.  Reads
+    ``doc_id`` and ``text`` and ignores other columns.  Texts without words, also null ones, have log_prob
+    0 and no score.  One row per input row.
     """
     rows = docs.count()
-    bits = (rows // (2 * BLOCK_DOCS)).bit_length()  # owners grow with the corpus
+    bits = (rows * order // (4 * BLOCK_DOCS)).bit_length()  # owners grow with the corpus and its n-grams
     blocks = max(1, -(-rows // BLOCK_DOCS))
 
     def send(block: pa.Table) -> pa.Table:
-        words, pairs, sizes = _grams(block["text"])
-        grams, counts = np.unique(np.concatenate((words, pairs[~_first_words(sizes)])), return_counts=True)
-        grams, counts = np.append(ALL_WORDS, grams), np.append(len(words), counts)
+        found, _, _ = _grams(block["text"], order)
+        grams, counts = np.unique(np.concatenate(found), return_counts=True)
+        grams, counts = np.append(ALL_WORDS, grams), np.append(len(found[0]), counts)
         owners = (grams >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(grams), np.int64)
         starts = np.flatnonzero(np.diff(owners, prepend=-1))
         return pa.table(
             {
                 "owner": pa.array(owners[starts]),
                 "block": pa.array([block["block"][0].as_py()] * len(starts), pa.int64()),
-                "grams": pa.array([_pack(g) for g in np.split(grams, starts[1:])], pa.binary()),
-                "counts": pa.array([c.tobytes() for c in np.split(counts.astype(np.uint32), starts[1:])], pa.binary()),
+                "grams": pa.array([_pack(np.diff(g, prepend=np.uint64(0))) for g in np.split(grams, starts[1:])], pa.binary()),
+                "counts": pa.array([_pack(c) for c in np.split(counts, starts[1:])], pa.binary()),
             }
         )
 
     def answer(asks: pa.Table) -> pa.Table:
-        grams = [_unpack(g.as_py()) for g in asks["grams"]]
-        counts = np.concatenate([np.frombuffer(c.as_py(), np.uint32) for c in asks["counts"]])
+        grams = [np.cumsum(_unpack(g.as_py())) for g in asks["grams"]]
+        counts = np.concatenate([_unpack(c.as_py()) for c in asks["counts"]])
         _, where = np.unique(np.concatenate(grams), return_inverse=True)
         sums = np.bincount(where, counts).astype(np.int64)[where]
         parts = np.split(sums, np.cumsum([len(g) for g in grams])[:-1])
-        return pa.table({"block": asks["block"], "owner": asks["owner"], "sums": pa.array([p.tobytes() for p in parts], pa.binary())})
+        return pa.table({"block": asks["block"], "owner": asks["owner"], "sums": pa.array([_pack(p) for p in parts], pa.binary())})
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        words, pairs, sizes = _grams(block["text"])
-        first = _first_words(sizes)
-        later = np.flatnonzero(~first)
-        _, where = np.unique(np.concatenate((words, pairs[later])), return_inverse=True)
-        sums = np.concatenate([np.frombuffer(s.as_py(), np.int64) for s in answers.sort_by("owner")["sums"]])
-        total, found = sums[0], sums[1:][where]
-        alone, together = found[: len(words)], found[len(words) :]
-        logs = np.log(alone / max(total, 1)) + np.where(first, 0.0, np.log(BACKOFF))
-        seen = together >= min_pairs
-        logs[later[seen]] = np.log(together[seen] / alone[later[seen] - 1])
+        grams, ends, sizes = _grams(block["text"], order)
+        _, where = np.unique(np.concatenate(grams), return_inverse=True)
+        sums = np.concatenate([_unpack(s.as_py()) for s in answers.sort_by("owner")["sums"]])
+        counts = np.split(sums[1:][where], np.cumsum([len(g) for g in grams])[:-1])
+        logs = np.log(counts[0] / max(int(sums[0]), 1))
+        shorter = counts[0]  # by the place where the n-gram ends
+        for at, count in zip(ends[1:], counts[1:]):
+            logs[at] += np.log(BACKOFF)
+            seen = count >= min_count
+            logs[at[seen]] = np.log(count[seen] / shorter[at[seen] - 1])
+            shorter = np.zeros(len(logs), np.uint64)
+            shorter[at] = count
         upto = np.append(0.0, np.cumsum(logs))
-        ends = np.cumsum(sizes)
-        log_prob = np.where(sizes > 0, upto[ends] - upto[ends - sizes], 0.0)
+        stops = np.cumsum(sizes)
+        log_prob = np.where(sizes > 0, upto[stops] - upto[stops - sizes], 0.0)
         mean = pa.array(log_prob / np.maximum(sizes, 1), mask=sizes == 0)
         return pa.table({"doc_id": block["doc_id"], "n_words": pa.array(sizes), "log_prob": pa.array(log_prob), "score": mean})
 
