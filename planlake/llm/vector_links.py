@@ -22,7 +22,9 @@ SHARD_ROWS = 1 << 14  # distinct vectors that a graph is meant to hold
 NEIGHBOURS = 16
 BEAM = 48
 BATCH = 512  # queries that move through a graph together
-AUDIT_QUERIES = 256  # queries of each search that are compared with all vectors
+AUDIT_QUERIES = 256  # queries of each search that are compared with all vectors; more where few have links
+AUDIT_LINKS = 200  # links and near misses that an audit should rest on
+AUDIT_MARGIN = 0.02  # how far below the threshold a near miss may lie
 AUDIT_RECALL = 0.99
 
 
@@ -129,38 +131,49 @@ class SmallWorld:
         return self.search(queries, 0, starts, min(beam, len(self.vectors)))
 
 
-def find_links(graph: SmallWorld, queries: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """``(query, node)`` pairs whose similarity reaches ``threshold``, up to rounding."""
-    low, size, beam = threshold - 1e-5, len(graph.vectors), BEAM
-    audit = queries[:: max(1, len(queries) // AUDIT_QUERIES)]
-    truth = audit @ graph.vectors.T
-    top = min(10, size)
-    border = np.minimum(low, np.partition(truth, size - top, axis=1)[:, size - top])[:, None]
-    expected = (truth >= border).sum()
+def _audited_beam(graph: SmallWorld, queries: np.ndarray, low: float) -> int:
+    """The beam at which sample queries find what full comparison finds: links, and vectors just below them."""
+    size, beam, sample = len(graph.vectors), BEAM, AUDIT_QUERIES
+    border = low - AUDIT_MARGIN
+    others = lambda near: int(((near >= border) & (near < 1 - 1e-6)).sum())  # a vector always finds itself
+    while True:
+        audit = queries[:: max(1, len(queries) // sample)]
+        expected = sum(others(audit[at : at + BATCH] @ graph.vectors.T) for at in range(0, len(audit), BATCH))
+        if expected >= AUDIT_LINKS or len(audit) == len(queries):
+            break
+        sample *= 4
+    # A query with more of them than its beam holds is compared in full later on.
     while beam < size:
-        got = sum(
-            (graph.query(audit[at : at + BATCH], beam)[1] >= border[at : at + BATCH]).sum() for at in range(0, len(audit), BATCH)
-        )
+        got = 0
+        for at in range(0, len(audit), BATCH):
+            near = graph.query(audit[at : at + BATCH], beam)[1]
+            full = (near >= low).all(axis=1)
+            got += others(near[~full])
+            if full.any():
+                got += others(audit[at : at + BATCH][full] @ graph.vectors.T)
         if got >= AUDIT_RECALL * expected:
             break
         beam *= 2
-    rows, nodes, left = [], [], np.arange(len(queries))
-    while len(left):
-        wider = []
-        for at in range(0, len(left), BATCH):
-            part = left[at : at + BATCH]
-            if beam >= size:
-                near = queries[part] @ graph.vectors.T
-                ids = np.broadcast_to(np.arange(size), near.shape)
-            else:
-                ids, near = graph.query(queries[part], beam)
-            linked = near >= low
-            full = linked.all(axis=1) & (beam < size)  # there may be more links than the beam holds
-            wider.append(part[full])
-            q, c = np.nonzero(linked & ~full[:, None])
-            rows.append(part[q])
-            nodes.append(ids[q, c])
-        left, beam = np.concatenate(wider), beam * 2
+    return beam
+
+
+def find_links(graph: SmallWorld, queries: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """``(query, node)`` pairs whose similarity reaches ``threshold``, up to rounding."""
+    low = threshold - 1e-5
+    beam = _audited_beam(graph, queries, low)
+    rows, nodes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for at in range(0, len(queries), BATCH):
+        part = np.arange(at, min(at + BATCH, len(queries)))
+        ids, near = graph.query(queries[part], beam)
+        linked = near >= low
+        full = linked.all(axis=1)  # there may be more links than the beam holds
+        q, c = np.nonzero(linked & ~full[:, None])
+        rows.append(part[q])
+        nodes.append(ids[q, c])
+        if full.any():
+            q, c = np.nonzero(queries[part[full]] @ graph.vectors.T >= low)
+            rows.append(part[full][q])
+            nodes.append(c)
     return np.concatenate(rows), np.concatenate(nodes)
 
 
