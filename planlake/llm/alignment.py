@@ -26,12 +26,11 @@ from tokenizers import Encoding, Tokenizer
 
 from planlake.llm.byte_pairs import byte_characters
 from planlake.llm.storage import read_table, stored
-from planlake.llm.word_memory import WordMemory
+from planlake.llm.word_memory import LETTERS, WordMemory
 
 # Texts are cut before a word's space, between a letter and a punctuation mark, and after a lone line feed.
-LETTER = "A-Za-z\u00DF-\u00F6\u00F8-\u00FF"
-CUT = re.compile(rf"(?<=\S)(?= )|(?<=[{LETTER}])(?=[.,;:!?])|(?<=\S\n)(?=\S)")
-IRREGULAR = re.compile(rf"\s\s|[^{LETTER}][.,;:!?]|\0")
+CUT = re.compile(rf"(?<=\S)(?= )|(?<=[{LETTERS}])(?=[.,;:!?])|(?<=\S\n)(?=\S)")
+IRREGULAR = re.compile(rf"\s\s|[^{LETTERS}][.,;:!?]|\0")
 KNOWN_MAX = 300_000  # parts a worker remembers
 KNOWN_CHARS = 100  # longer parts are forgotten at once
 CHUNK_CHARS = 1 << 19  # characters whose parts are aligned together
@@ -136,6 +135,7 @@ class Aligner:
         yield from self._join(held)
 
     def _join(self, held: list[list[str]]) -> Iterator[tuple[int, int, str, np.ndarray, np.ndarray]]:
+        self.known.make_room()
         new = self.known.missing(set().union(*held))
         if new:
             self.known.update(zip(new, self._align(new)))

@@ -23,12 +23,15 @@ from tokenizers import Tokenizer
 
 from planlake.llm.byte_pairs import BytePairs
 from planlake.llm.storage import read_table, stored
+from planlake.llm.word_memory import LETTERS, WordMemory
 
 # The split pattern of vocabularies with word ends.
 PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 GROUP_PIECES = 1 << 14  # pieces that one task packs together
 SEARCH_STEPS = 500  # fillings tried around one piece before the best so far is taken
-KNOWN_MAX = 200_000  # words a worker remembers
+KNOWN_MAX = 400_000  # words a worker remembers
+# Elsewhere a punctuation mark follows a letter, so it is a token group of its own and can be cut off.
+ODD_MARKS = regex.compile(rf"[^{LETTERS}][.,;:!?]")
 CHUNK_WORDS = 1 << 20  # words held at once
 
 
@@ -44,33 +47,39 @@ class WordIds:
         self.normalize = self.tokenizer.normalizer.normalize_str
         self.pairs = BytePairs(path)
         self.special = regex.compile("|".join(map(regex.escape, self.pairs.special)) or "(?!)")
-        self.known: dict[str, bytes] = {"": b""}
+        self.known = WordMemory(KNOWN_MAX)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         held: list[list[str] | str] = []
         size = 0
         for text in texts:
-            held.append(text if self.special.search(text) else text.replace("\n", " ").split(" "))
+            held.append(text if self.special.search(text) else self._words(text))
             size += len(held[-1])
             if size >= CHUNK_WORDS:
                 yield from self._join(held)
                 held, size = [], 0
         yield from self._join(held)
 
+    @staticmethod
+    def _words(text: str) -> list[str]:
+        if not ODD_MARKS.search(text):
+            for mark in ".,;:!?":
+                text = text.replace(mark, " " + mark)
+        return text.replace("\n", " ").split(" ")
+
     def _join(self, held: list[list[str] | str]) -> Iterator[bytes]:
-        if len(self.known) > KNOWN_MAX:
-            self.known = {"": b""}
-        self._learn({w for words in held if isinstance(words, list) for w in words}.difference(self.known))
+        self.known.make_room()
+        self._learn(self.known.missing(set().union(*(words for words in held if isinstance(words, list)))))
         for words in held:
             if isinstance(words, str):
                 yield np.array(self.tokenizer.encode(words, add_special_tokens=False).ids, "<u4").tobytes()
             else:
                 yield b"".join(map(self.known.__getitem__, words))
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         parts = {w: PRE_TOKENS.findall(self.normalize(w)) for w in words}
-        new = [*set().union(*parts.values()).difference(self.known)]
+        new = self.known.missing(set().union(*parts.values()))
         for ids, sizes, tokens in self.pairs.merge([w.encode() for w in new]):
             data, ends = tokens.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
             self.known.update((new[i], data[a:b]) for i, a, b in zip(ids.tolist(), [0, *ends], ends))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+# Letters of western European languages, as a regular expression's character set.
+LETTERS = "A-Za-z\u00DF-\u00F6\u00F8-\u00FF"
+
 
 class WordMemory(dict):
     """Values by word.  When it is full, words not asked for since the last time are forgotten.
@@ -15,11 +18,14 @@ class WordMemory(dict):
         self.most = most // 2
         self.before: dict = {}
 
-    def missing(self, words: set) -> list:
-        """Those of ``words`` that must be worked out; the others are ready in this dict."""
+    def make_room(self) -> None:
+        """Forget words not used lately if there are too many; called when no word is in use."""
         if len(self) > self.most:
             self.before = dict(self)
             self.clear()
+
+    def missing(self, words: set) -> list:
+        """Those of ``words`` that must be worked out; the others are ready in this dict."""
         new = []
         for word in words.difference(self):
             if word in self.before:

@@ -84,6 +84,7 @@ def test_memory_keeps_used_words():
     memory = WordMemory(8)
     for i in range(200):
         words = {"often", f"rare{i}", f"rare{i + 1}"}
+        memory.make_room()
         new = memory.missing(words)
         assert ("often" in new) == (i == 0)
         memory.update((w, w) for w in new)
