@@ -12,13 +12,15 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from planlake.llm.storage import read_table
 
-BLOCK_DOCS = 4096
+BLOCK_BYTES = 1 << 23  # text of a block, about
+OWNER_GRAMS = 1 << 20  # n-grams an owner counts at once, about
 BACKOFF = 0.4
 CHUNK_BYTES = 1 << 20  # texts hashed together
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
@@ -89,12 +91,12 @@ def _grams(texts: pa.ChunkedArray, order: int) -> tuple[list[np.ndarray], list[n
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """64-bit numbers with equal places of all of them together, which compresses well."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit numbers, compressed with equal places of all of them together."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    places = np.frombuffer(data, np.uint8).reshape(8, -1)
+    places = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
     return np.ascontiguousarray(places.T).view(np.uint64).ravel()
 
 
@@ -108,9 +110,9 @@ def score_ngrams(docs: DataFrame, order: int = 3, min_count: int = 2) -> DataFra
     ``doc_id`` and ``text`` and ignores other columns.  Texts without words, also null ones, have log_prob
     0 and no score.  One row per input row.
     """
-    rows = docs.count()
-    bits = (rows * order // (4 * BLOCK_DOCS)).bit_length()  # owners grow with the corpus and its n-grams
-    blocks = max(1, -(-rows // BLOCK_DOCS))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = (size * order // (6 * OWNER_GRAMS)).bit_length()  # with six bytes a word; owners grow with the corpus
+    blocks = 1 + size // BLOCK_BYTES
 
     def send(block: pa.Table) -> pa.Table:
         found, _, _ = _grams(block["text"], order)

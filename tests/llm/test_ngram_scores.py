@@ -8,9 +8,9 @@ from planlake.llm import ngram_scores
 from planlake.llm.ngram_scores import score_ngrams
 
 
-@pytest.mark.parametrize("block_docs, order", [(16, 2), (4096, 2), (16, 3), (4096, 4)])
-def test_scores_match_plain_version(spark, monkeypatch, block_docs, order):
-    monkeypatch.setattr(ngram_scores, "BLOCK_DOCS", block_docs)
+@pytest.mark.parametrize("block_bytes, order", [(500, 2), (1 << 23, 2), (500, 3), (1 << 23, 4)])
+def test_scores_match_plain_version(spark, monkeypatch, block_bytes, order):
+    monkeypatch.setattr(ngram_scores, "BLOCK_BYTES", block_bytes)
     rng = random.Random(9)
     texts = [None, "", " \n", "one", "The the THE", "x " * 30_000]
     texts += [" ".join(rng.choice(["a", "b", "Ä", "the", f"w{rng.randrange(60)}"]) for _ in range(rng.randrange(50))) for _ in range(200)]
