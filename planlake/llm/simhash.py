@@ -125,6 +125,17 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     )
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Numbered rows with their fingerprints, and for each fingerprint its group."""
+    prints = docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint"))
+    rows = stored(prints.withColumn("row", F.monotonically_increasing_id()), "fingerprints")
+    distinct = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    parts = connected_components(fingerprint_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+    members = distinct.join(parts, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return rows, stored(members.join(smallest, "component").select("fingerprint", "component", "component_id"), "fingerprint-groups")
+
+
 def simhash_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked by at most ``max_bits`` differing bits.
 
@@ -134,25 +145,25 @@ def simhash_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: i
     ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest doc_id that
     links reach (null only where a group has no doc_id at all).
     """
-    rows = stored(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
-    distinct = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    parts = connected_components(fingerprint_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
-    members = distinct.join(parts, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = stored(members.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint-groups")
+    rows, groups = _grouped(docs, shingle_words, max_bits)
     return rows.join(groups, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of ``docs`` that carry the smallest doc_id of their group; all columns stay.
+    """One row of ``docs`` for each group of near duplicates, the one with the smallest doc_id; all columns stay.
 
-    Rows without a doc_id cannot be told apart and stay.
+    Rows are told apart by number, so repeated and missing doc_ids lose no group: of equal ids any
+    one row stays, and a group without ids keeps a row too.
     """
-    groups = simhash_near_duplicates(docs, shingle_words, max_bits)
-    gone = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    source = stored(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                                F.monotonically_increasing_id().alias("number")), "numbered-documents")
+    texts = source.select(F.struct("doc.doc_id", "number").alias("doc_id"), F.col("doc.text").alias("text"))
+    rows, groups = _grouped(texts, shingle_words, max_bits)
+    order = F.struct(F.col("doc_id.doc_id").isNull(), "doc_id")
+    kept = rows.join(groups, "fingerprint").groupBy("component").agg(F.min_by("doc_id.number", order).alias("number"))
+    return source.join(stored(kept.select("number"), "kept-documents"), "number", "left_semi").select("doc.*")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,3 +98,11 @@ def test_smallest_id_of_each_group_stays(spark):
     kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, gone int"))
     assert kept.columns == ["doc_id", "text", "gone"]
     assert {r.gone for r in kept.collect()} == {2, 4, 5, 6}
+
+
+def test_no_text_goes_with_the_near_copy_that_shares_its_id(spark):
+    rows = [(1, "one two", 0), (2, "One two", 0), (2, "other words here now", 0), (None, "no id at all", 0), (None, "no id at all", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `a.b` int")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == ["no id at all", "one two", "other words here now"]
