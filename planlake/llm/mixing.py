@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from planlake.llm.storage import read_table, stored
 
 SOURCE_BLOCKS = 1024  # blocks of a source at least; its share is met to about half a block
+SHARD_WORDS = 20_000_000  # a shard is meant to hold at most so many
 BLOCK_WORDS = 1_000_000  # a source with more words than so many per block gets more blocks
 
 
@@ -142,11 +143,17 @@ def _with_block(docs: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
 
 
 def plan_mix(
-    docs: DataFrame, weights: Sequence[float], max_repeats: int, shards: int, seed: int
+    docs: DataFrame, weights: Sequence[float], max_repeats: int, shards: int | None, seed: int
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Document sizes, source targets, and for each source's block the shards that take it."""
+    """Document sizes, source targets, and for each source's block the shards that take it.
+
+    Without a number of ``shards`` (a power of two) there are 64, and more for a corpus that needs them.
+    """
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
     sources = stored(source_targets(sizes, weights, max_repeats), "sources")
+    if shards is None:
+        words = sources.agg(F.sum("source_size")).first()[0] or 0
+        shards = max(64, 1 << (words // SHARD_WORDS).bit_length())
     blocks = _with_block(sizes, sources, seed).groupBy("mix_source_no", "mix_block", "mix_source_size", "mix_target")
     blocks = blocks.agg(F.sum("size").alias("words"))
     permuted = Window.partitionBy("mix_source_no").orderBy(
@@ -180,7 +187,7 @@ def plan_mix(
 
 
 def mix_shares(
-    docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3, shards: int = 64, seed: int = 17
+    docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3, shards: int | None = None, seed: int = 17
 ) -> DataFrame:
     """What the mix takes of every document.
 
@@ -204,14 +211,19 @@ def mix_shares(
 
 
 def mix_documents(
-    docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3, shards: int = 64, seed: int = 17
+    docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: int = 3, shards: int | None = None, seed: int = 17
 ) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as it is taken, by shard and shuffled there."""
+    """The mix itself: the rows of ``docs``, each as often as it is taken, by shard and shuffled there.
+
+    Null texts have no words, a null source is a source of its own, and rows that share a doc_id and
+    source are taken equally often.  All columns stay, whatever their names.
+    """
     _, sources, plan = plan_mix(docs, weights, max_repeats, shards, seed)
-    rows = _with_block(docs, sources, seed).join(plan, ["mix_source_no", "mix_block"])
-    copies = rows.select(*[F.col(f"`{c}`") for c in docs.columns], F.posexplode("shards").alias("mix_copy", "mix_shard"))
-    place = F.xxhash64(F.lit(seed), F.lit("place"), "doc_id", "mix_copy")
-    return copies.repartition("mix_shard").sortWithinPartitions("mix_shard", place).drop("mix_copy", "mix_shard")
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    rows = _with_block(docs.select("doc_id", "source", whole), sources, seed).join(plan, ["mix_source_no", "mix_block"])
+    copies = rows.select("doc", F.posexplode("shards").alias("mix_copy", "mix_shard"))
+    place = F.xxhash64(F.lit(seed), F.lit("place"), "doc.doc_id", "mix_copy")
+    return copies.repartition("mix_shard").sortWithinPartitions("mix_shard", place).select("doc.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

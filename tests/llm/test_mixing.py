@@ -52,7 +52,7 @@ def test_shares(spark):
 
 
 def test_mix_holds_each_document_as_often_as_taken(spark):
-    docs = spark.createDataFrame([r for r in rows_of(600)][:-1], "doc_id long, source string, text string")
+    docs = spark.createDataFrame([(*r, 1, 2) for r in rows_of(600)][:-1], "doc_id long, source string, text string, shards int, `mix.block` int")
     taken = {r.doc_id: len(r.shards) for r in mix_shares(docs, shards=4).collect()}
     mixed = mix_documents(docs, shards=4)
     assert mixed.columns == docs.columns
