@@ -56,12 +56,14 @@ def strip_bom(c: Column | str) -> Column:
 def parse_json(text: Column | str) -> Column:
     """The text as a Variant if it is one JSON value and nothing else, or null.
 
-    The parser ignores what follows a value, so the text is parsed as a field with another one after it.
+    The parser ignores what follows a value, so the text is parsed as a list's first element, with a hash of
+    itself as the second and last one.
     """
-    framed = F.try_parse_json(F.concat(F.lit('{"value":'), _col(text), F.lit(',"__end":true}')))
-    # The one-element array has the text parsed once for both fields.
-    whole = F.filter(F.array(framed), lambda v: F.try_variant_get(v, "$.__end", "boolean"))
-    return F.try_variant_get(F.get(whole, 0), "$.value", "variant")
+    mark = F.xxhash64(_col(text))
+    framed = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(","), mark.cast("string"), F.lit("]")))
+    # The one-element array has the text parsed once for all uses.
+    whole = F.filter(F.array(framed), lambda v: (F.try_variant_get(v, "$[1]", "long") == mark) & F.try_variant_get(v, "$[2]", "variant").isNull())
+    return F.try_variant_get(F.get(whole, 0), "$[0]", "variant")
 
 
 def with_json_field(doc: Column, name: str, value: Column) -> Column:

@@ -67,7 +67,8 @@ def assign_keys(existing: DataFrame | None, incoming: DataFrame, natural_key: li
 
 def previous_in_key(df: DataFrame, key: str, order: list[str], cols: list[str]) -> DataFrame:
     """Add ``__prev_<c>`` = value of ``c`` on the previous row of the same ``key`` in ``order``
-    (null on a key's first row), without putting all rows of one key in one task.
+    (null on a key's first row) and ``__number``, the row's place from 1, without putting all rows
+    of one key in one task.
 
     Rows are range-partitioned on ``(key, *order)``, so a key with many rows spans
     several tasks.  Inside each (key, task) segment a window gives the previous row;
@@ -80,12 +81,13 @@ def previous_in_key(df: DataFrame, key: str, order: list[str], cols: list[str])
     inner = ranged.select(
         "*", *[F.lag(c).over(w).alias(f"__prev_{c}") for c in cols], F.row_number().over(w).alias("__pos")
     )
-    last = ranged.groupBy(key, "__task").agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("__last"))
+    last = ranged.groupBy(key, "__task").agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("__last"), F.count(F.lit(1)).alias("__rows"))
     segments = Window.partitionBy(key).orderBy("__task")
-    carry = last.select(key, "__task", F.lag("__last").over(segments).alias("__carry"))
-    out = inner.join(carry, [key, "__task"], "left")
+    earlier = F.coalesce(F.sum("__rows").over(segments.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    carry = last.select(key, "__task", F.lag("__last").over(segments).alias("__carry"), earlier.alias("__earlier"))
+    out = inner.join(carry, [key, "__task"], "left").withColumn("__number", F.col("__pos") + F.coalesce("__earlier", F.lit(0)))
     for c in cols:
         out = out.withColumn(
             f"__prev_{c}", F.when(F.col("__pos") == 1, F.col("__carry").getField(c)).otherwise(F.col(f"__prev_{c}"))
         )
-    return out.drop("__task", "__pos", "__carry")
+    return out.drop("__task", "__pos", "__carry", "__earlier")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from planlake.functions import month_name, non_empty, nz, parse_date, round_half_up, z
 from planlake.functions.joins import broadcast_if_small
+from planlake.sources.plans import representing_rows
 
 
 def _ded():
@@ -359,3 +360,24 @@ def service_usage(plans: DataFrame, n: int = 5) -> DataFrame:
         "plan_types_count",
         "unique_services",
     )
+
+
+def service_bundles(plans: DataFrame) -> DataFrame:
+    """Services that plans offer together: for every pair, the plans with both and with each, and the lift.
+
+    One row per stored plan counts.  Pairs are made inside each plan from its distinct service ids, so their
+    number grows with the plans, not with how many plans share a service.
+    """
+    ids = F.transform("linkedPlanServices", lambda link: link["linkedService"]["objectId"])
+    rep = representing_rows(plans).where(non_empty("objectId"))
+    baskets = rep.select(F.array_sort(F.array_distinct(F.filter(ids, non_empty))).alias("ids")).where(F.array_size("ids") > 0)
+    pairs = F.flatten(F.transform("ids", lambda a, i: F.transform(
+        F.slice("ids", i + 2, F.array_size("ids")), lambda b: F.struct(a.alias("service_a"), b.alias("service_b")))))
+    together = baskets.select(F.inline(pairs)).groupBy("service_a", "service_b").agg(F.count(F.lit(1)).alias("plans_together"))
+    each = baskets.select(F.explode("ids").alias("service")).groupBy("service").agg(F.count(F.lit(1)).alias("plans"))
+    one = lambda side: each.select(F.col("service").alias(f"service_{side}"), F.col("plans").alias(f"plans_{side}"))
+    total = baskets.agg(F.count(F.lit(1)).alias("total"))
+    return together.join(one("a"), "service_a").join(one("b"), "service_b").crossJoin(F.broadcast(total)).select(  # one row
+        "service_a", "service_b", "plans_together", "plans_a", "plans_b",
+        (F.col("plans_together").cast("double") * F.col("total") / (F.col("plans_a").cast("double") * F.col("plans_b"))).alias("lift"),
+    )

@@ -31,9 +31,15 @@ def fingerprint_plans(store: DataFrame) -> DataFrame:
     return store.select("doc_id", etag("doc").alias("tag"))
 
 
-def stored_plans(store: DataFrame) -> DataFrame:
-    """The row that stands for each stored plan id, with its tag: ``sp_id, sp_doc_id, sp_doc, sp_tag``."""
+def stored_plans(store: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The row that stands for each stored plan id, with its tag: ``sp_id, sp_doc_id, sp_doc, sp_tag``.
+
+    With ``wanted(plan_id)`` only those plans are looked up, so that a small batch of requests does not
+    shuffle the text of the whole store.
+    """
     parsed = store if "objectId" in store.columns else with_plan_fields(store)
+    if wanted is not None:
+        parsed = parsed.join(wanted.select(F.col("plan_id").alias("objectId")).distinct(), "objectId", "left_semi")
     rep = representing_rows(parsed.select("doc_id", "doc", "written_at", "objectId")).filter(non_empty("objectId"))
     return rep.select(
         F.col("objectId").alias("sp_id"),
@@ -45,7 +51,7 @@ def stored_plans(store: DataFrame) -> DataFrame:
 
 def lookup_plans(requests: DataFrame, store: DataFrame) -> DataFrame:
     """Fetch the stored plan of every request's ``plan_id`` (exact match); misses have ``found`` false."""
-    hits = requests.join(stored_plans(store), F.col("plan_id") == F.col("sp_id"), "left")
+    hits = requests.join(stored_plans(store, requests), F.col("plan_id") == F.col("sp_id"), "left")
     return hits.select(
         "request_id",
         "plan_id",
@@ -57,13 +63,13 @@ def lookup_plans(requests: DataFrame, store: DataFrame) -> DataFrame:
 
 def changed_plans(requests: DataFrame, store: DataFrame) -> DataFrame:
     """Conditional read: found plans whose tag differs from the caller's (or the caller has none)."""
-    hits = requests.join(stored_plans(store), F.col("plan_id") == F.col("sp_id"))
+    hits = requests.join(stored_plans(store, requests), F.col("plan_id") == F.col("sp_id"))
     return hits.filter(F.col("client_tag").isNull() | (F.col("client_tag") != F.col("sp_tag"))).select(
         "request_id", F.col("sp_doc_id").alias("doc_id"), F.col("sp_tag").alias("tag"), F.col("sp_doc").alias("doc")
     )
 
 
-def _body_checks(requests: DataFrame) -> DataFrame:
+def check_bodies(requests: DataFrame) -> DataFrame:
     """Adds ``body_ok`` (JSON and schema-valid for its method) and ``body_id`` (the body's objectId)."""
     plan_bodies = requests.filter(F.col("method").isin("POST", "PUT") & F.col("body").isNotNull())
     patch_bodies = requests.filter((F.col("method") == "PATCH") & F.col("body").isNotNull())
@@ -91,14 +97,15 @@ def apply_plan_requests(requests: DataFrame, store: DataFrame, without_id: str =
     """The outcome of every request of the batch, with what an applied mutation needs.
     Requests with a usable body but no plan id get ``without_id``.  Columns:
     ``request_id, method, received_at, key, outcome, client_tag, body, sp_doc_id, sp_doc, sp_tag``."""
-    checked = _body_checks(requests)
+    checked = check_bodies(requests)
     keyed = checked.withColumn(
         "key", F.when(F.col("method") == "POST", F.col("body_id")).otherwise(F.col("plan_id"))
     ).withColumn("key", F.when(non_empty("key"), F.col("key")))
     needs_body = F.col("method").isin("POST", "PUT", "PATCH")
     invalid = (needs_body & ~F.col("body_ok")) | ~F.col("method").isin(*MUTATIONS, "GET")
     # An invalid request holds its plan's turn like any other.
-    rows = _earliest(keyed.withColumn("invalid", invalid), "key").join(stored_plans(store), F.col("key") == F.col("sp_id"), "left")
+    stored = stored_plans(store, keyed.select(F.col("key").alias("plan_id")))
+    rows = _earliest(keyed.withColumn("invalid", invalid), "key").join(stored, F.col("key") == F.col("sp_id"), "left")
     found = F.col("sp_id").isNotNull()
     tag_ok = F.coalesce(F.col("client_tag") == F.col("sp_tag"), F.lit(False))
     m = F.col("method")
@@ -207,12 +214,9 @@ def change_log(outcomes: DataFrame) -> DataFrame:
 
 
 def next_store(store: DataFrame, changes: DataFrame) -> DataFrame:
-    """The store after the batch: deleted plans removed (every row of their id),
-    replaced and patched plans rewritten in place, created plans added."""
+    """The store after the changes: every row of a changed plan's id gives way to the plan's last text,
+    or to none if it was deleted."""
     parsed = store if "objectId" in store.columns else with_plan_fields(store)
-    base = parsed.select("doc_id", "doc", "written_at", "objectId")
-    gone = changes.filter(F.col("op") == "delete").select(F.col("plan_id").alias("objectId"))
-    kept = base.join(gone, "objectId", "left_anti")
-    rewritten = changes.filter(F.col("op") != "delete").select("doc_id", "doc", F.col("ts").alias("written_at"))
-    kept = kept.join(rewritten.select("doc_id"), "doc_id", "left_anti").select("doc_id", "doc", "written_at")
-    return kept.unionByName(rewritten)
+    last = changes.groupBy(F.col("plan_id").alias("objectId")).agg(F.max_by(F.struct("op", "doc_id", "doc", "ts"), "seq").alias("last"))
+    kept = parsed.join(last.select("objectId"), "objectId", "left_anti").select("doc_id", "doc", "written_at")
+    return kept.unionByName(last.where("last.op <> 'delete'").select("last.doc_id", "last.doc", F.col("last.ts").alias("written_at")))

@@ -347,6 +347,27 @@ def validate_plans(plans: DataFrame, as_of: dt.date, extra_rules: Sequence[Colum
     )
 
 
+CATEGORIES = ["completeness", "validity", "consistency", "uniqueness", "timeliness"]
+
+
+def plan_quality_by_category(plans: DataFrame, as_of: dt.date, extra_rules: Sequence[Column] = ()) -> DataFrame:
+    """Per plan row and rule category: rules passed, failed (critical or high) and failed with a warning, and
+    the names of the latter two in rule order."""
+    rules = rule_results(plans, as_of, extra_rules)
+    names = lambda pred: F.transform(F.filter("rules", lambda x: (x["category"] == F.col("category")) & pred(x)), lambda x: x["rule"])
+    severe = lambda x: x["severity"].isin("critical", "high")
+    return rules.withColumn("category", F.explode(F.array(*map(F.lit, CATEGORIES)))).select(
+        "doc_id",
+        "category",
+        names(lambda x: F.coalesce(x["passed"], F.lit(False))).alias("passed_rules"),
+        names(lambda x: (x["passed"] == F.lit(False)) & severe(x)).alias("failed_rules"),
+        names(lambda x: (x["passed"] == F.lit(False)) & ~severe(x)).alias("warning_rules"),
+    ).select(
+        "doc_id", "category", *[F.array_size(f"{c}_rules").alias(n) for c, n in (("passed", "passed"), ("failed", "failed"), ("warning", "warnings"))],
+        "failed_rules", "warning_rules",
+    )
+
+
 def validation_summary(results: DataFrame) -> DataFrame:
     """Totals of passed, warning, failed and error verdicts."""
     s = F.col("status")

@@ -8,13 +8,18 @@ forced into a broadcast because it grows with the plans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlake.functions.joins import broadcast_if_small
 from planlake.functions.keys import number_in_order
 
 
+def _mean(amount: str) -> Column:
+    """Average of a decimal column at full precision (an average of decimals is cut to a few digits)."""
+    return F.try_divide(F.sum(amount).cast("double"), F.count(amount))
+
+
 def _types(wh: dict[str, DataFrame]) -> DataFrame:
     return broadcast_if_small(wh["dim_plan_type"]).select("plan_type_key", "plan_type_name")
 
@@ -56,8 +61,8 @@ def service_cost_analysis(wh: dict[str, DataFrame]) -> DataFrame:
     rows = facts.join(svc, "service_key").join(plans, "plan_key").join(_types(wh), "plan_type_key")
     return rows.groupBy("service_name", "service_category", "plan_type_name").agg(
         F.count(F.lit(1)).alias("service_count"),
-        F.avg("copay").cast("double").alias("avg_copay"),
-        F.avg("deductible").cast("double").alias("avg_deductible"),
+        _mean("copay").alias("avg_copay"),
+        _mean("deductible").alias("avg_deductible"),
         F.sum("total_service_cost").cast("double").alias("total_cost"),
     )
 
@@ -71,8 +76,8 @@ def monthly_cost_trends(wh: dict[str, DataFrame]) -> DataFrame:
     )
     return rows.groupBy("year", "month", "month_name", "plan_type_name").agg(
         F.count_distinct("plan_id").alias("plans_count"),
-        F.avg("deductible").cast("double").alias("avg_deductible"),
-        F.avg("copay").cast("double").alias("avg_copay"),
+        _mean("deductible").alias("avg_deductible"),
+        _mean("copay").alias("avg_copay"),
         F.sum("total_cost_shares").cast("double").alias("total_cost_shares"),
     )
 
@@ -83,7 +88,7 @@ def kpi_total_plans(wh: dict[str, DataFrame]) -> DataFrame:
 
 def kpi_avg_costs_by_type(wh: dict[str, DataFrame]) -> DataFrame:
     return current_plans_analysis(wh).groupBy("plan_type_name").agg(
-        F.avg("deductible").cast("double").alias("avg_deductible"), F.avg("copay").cast("double").alias("avg_copay")
+        _mean("deductible").alias("avg_deductible"), _mean("copay").alias("avg_copay")
     )
 
 
@@ -125,8 +130,8 @@ def cost_summary_by_type(wh: dict[str, DataFrame]) -> DataFrame:
         .groupBy("plan_type_name")
         .agg(
             F.count(F.lit(1)).alias("plan_count"),
-            F.avg("deductible").cast("double").alias("avg_deductible"),
-            F.avg("copay").cast("double").alias("avg_copay"),
+            _mean("deductible").alias("avg_deductible"),
+            _mean("copay").alias("avg_copay"),
             F.sum("total_cost_shares").cast("double").alias("total_costs"),
         )
         .orderBy(F.desc("total_costs"), "plan_type_name")

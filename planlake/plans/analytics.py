@@ -77,6 +77,10 @@ def plan_totals(spark: SparkSession, root: str) -> DataFrame:
     return A.plan_totals(read_plans(spark, root))
 
 
+def service_bundles(spark: SparkSession, root: str) -> DataFrame:
+    return A.service_bundles(read_plans(spark, root))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the results
 
 _DED, _COP = S.number("j", "$.planCostShares.deductible"), S.number("j", "$.planCostShares.copay")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlake.operators import documents as D
-from planlake.plans.requests_job import apply_requests_job
+from planlake.operators.search import plan_search_docs
+from planlake.plans.requests_job import apply_requests_job, replay_requests_job
 from planlake.session import new_run_dir
-from planlake.sources.plans import read_table
+from planlake.sources.plans import read_table, with_plan_fields
 
 
 def _requests(spark: SparkSession, root: str, methods: list[str] | None = None) -> DataFrame:
@@ -63,6 +64,14 @@ def delete_plans(spark: SparkSession, root: str) -> DataFrame:
     return D.delete_plans(_applied(spark, root, ["DELETE"], without_id="not_found"), _store(spark, root))
 
 
+def replay_plan_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The plans left after all requests were served in order, each with the last request that wrote it."""
+    out = new_run_dir(spark, "plan-replay")
+    replay_requests_job(_requests(spark, root), _store(spark, root), out)
+    last = spark.read.parquet(f"{out}/changes").groupBy("plan_id").agg(F.max("seq").alias("last_request_id"))
+    return plan_search_docs(with_plan_fields(spark.read.parquet(f"{out}/plan_docs"))).join(last, "plan_id", "left")
+
+
 # ---------------------------------------------------------------- DuckDB statements of the results
 
 FINGERPRINT_PLANS_SQL = """

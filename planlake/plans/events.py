@@ -11,6 +11,7 @@ from planlake.functions import non_empty, strip_bom
 from planlake.operators import analytics as A
 from planlake.operators import documents as D
 from planlake.operators import events as E
+from planlake.operators import history as H
 from planlake.plans import sql_text as S
 from planlake.schemas import QUEUE_MESSAGE
 from planlake.sources.changes import CHANGE_OPS, export_to_api_text, read_changes
@@ -139,6 +140,11 @@ def unify_change_log(spark: SparkSession, root: str) -> DataFrame:
     return api.unionByName(events).unionByName(queue).unionByName(changes)
 
 
+def plan_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """What changed in every version of every plan of the change feed."""
+    return H.plan_change_history(read_changes(spark, root))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the results
 
 DECODE_PLAN_EVENTS_SQL = f"""

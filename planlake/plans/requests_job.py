@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from planlake.operators import documents as D
 from planlake.operators import events as E
+from planlake.operators import replay as R
 
 
 def apply_requests_job(requests: DataFrame, store: DataFrame, out: str, publish_dialect_b: bool = True,
@@ -38,3 +39,13 @@ def apply_requests_job(requests: DataFrame, store: DataFrame, out: str, publish_
         events_b = E.to_broker_records(snapshot, topic="b_topic", key="b_key", value="b_value", headers=None)
         status["plan_topics_b"] = E.write_messages(events_b, "parquet", path=f"{out}/plan_topics_b")
     return status
+
+
+def replay_requests_job(requests: DataFrame, store: DataFrame, out: str) -> None:
+    """Serve a whole log of requests in order and write its ``outcomes``, ``changes`` and the new ``plan_docs``."""
+    spark = requests.sparkSession
+    R.replay_plan_requests(requests, store).write.parquet(f"{out}/replayed")
+    replayed = spark.read.parquet(f"{out}/replayed")
+    replayed.select("request_id", "plan_id", "outcome").write.parquet(f"{out}/outcomes")
+    R.replayed_changes(replayed).write.parquet(f"{out}/changes")
+    D.next_store(store, spark.read.parquet(f"{out}/changes")).write.parquet(f"{out}/plan_docs")

@@ -66,6 +66,11 @@ def search_nodes_by_name(spark: SparkSession, root: str) -> DataFrame:
     return X.search_nodes(nodes, "name", "visit").select("root_id", "object_id", "relation", "name")
 
 
+def search_count(spark: SparkSession, root: str, field: str | None = "plan_type", term: str | None = "inNetwork") -> DataFrame:
+    """How many nodes a ``field:term`` search finds."""
+    return X.search_count(X.shred_plans(read_plans(spark, root)), field, term).withColumnRenamed("count", "match_count")
+
+
 def related_nodes(spark: SparkSession, root: str) -> DataFrame:
     nodes = X.shred_plans(read_plans(spark, root))
     return X.related_nodes(nodes).select("root_id", "object_id", "relation")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from planlake.operators import validation as Q
 from planlake.plans import sql_text as S
+from planlake.session import new_run_dir
 from planlake.sources.changes import conform_legacy_plans as _conform_legacy
 from planlake.sources.changes import read_changes
 from planlake.sources.plans import read_plans, read_table
@@ -53,6 +54,13 @@ def validate_plans(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def plan_quality_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Quality report per plan and rule category; the run's report is kept in a folder of its own."""
+    out = f"{new_run_dir(spark, 'plan-quality')}/report"
+    Q.plan_quality_by_category(read_plans(spark, root), AS_OF).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def validation_summary(spark: SparkSession, root: str) -> DataFrame:
     return Q.validation_summary(Q.validate_plans(read_plans(spark, root), AS_OF))
 
