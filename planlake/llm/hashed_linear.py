@@ -8,6 +8,8 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 
+from planlake.llm.word_memory import WordMemory
+
 FEATURE_BITS = 20
 KNOWN_MAX = 200_000  # words a worker remembers
 WORDS = re.compile(r"\w+")
@@ -67,6 +69,7 @@ def score_texts(
     texts: Iterable[str], features: Callable[[str], np.ndarray], indexes: np.ndarray, values: np.ndarray, bias: float
 ) -> np.ndarray:
     """Probability of label 1 for each text; a feature counts once however often it occurs."""
+    WordMemory.release()
     weights = np.zeros(1 << FEATURE_BITS)
     weights[indexes] = values
     margins = []

@@ -29,10 +29,10 @@ from planlake.llm.word_memory import LETTERS, WordMemory
 PRE_TOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 GROUP_PIECES = 1 << 14  # pieces that one task packs together
 SEARCH_STEPS = 500  # fillings tried around one piece before the best so far is taken
-KNOWN_MAX = 400_000  # words a worker remembers
+KNOWN_MAX = 200_000  # words a worker remembers
 # Elsewhere a punctuation mark follows a letter, so it is a token group of its own and can be cut off.
 ODD_MARKS = regex.compile(rf"[^{LETTERS}][.,;:!?]")
-CHUNK_WORDS = 1 << 20  # words held at once
+CHUNK_WORDS = 1 << 18  # words held at once
 
 
 class WordIds:

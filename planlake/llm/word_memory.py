@@ -11,8 +11,11 @@ class WordMemory(dict):
 
     New and used words are kept in this dict, older ones wait in ``before`` until they are asked
     for again or the next time the memory is full.
+    A worker runs one job after another, so the memory in use takes over the room of the one before.
     """
 
+    latest: WordMemory | None = None
+
     def __init__(self, most: int):
         super().__init__()
         self.most = most // 2
@@ -20,10 +23,21 @@ class WordMemory(dict):
 
     def make_room(self) -> None:
         """Forget words not used lately if there are too many; called when no word is in use."""
+        if WordMemory.latest is not self:
+            WordMemory.release()
+            WordMemory.latest = self
         if len(self) > self.most:
             self.before = dict(self)
             self.clear()
 
+    @staticmethod
+    def release() -> None:
+        """Empty the memory used last."""
+        if WordMemory.latest is not None:
+            WordMemory.latest.clear()
+            WordMemory.latest.before = {}
+            WordMemory.latest = None
+
     def missing(self, words: set) -> list:
         """Those of ``words`` that must be worked out; the others are ready in this dict."""
         new = []
