@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlake.functions import etag, non_empty, parse_json, strip_bom, with_json_field
+from planlake.functions.typed_json import read_json
 from planlake.operators.validation import validate_patch_schema, validate_plan_schema
 from planlake.schemas import PATCH, PLAN
 from planlake.sources.plans import representing_rows, with_plan_fields
@@ -125,7 +126,7 @@ def apply_plan_requests(requests: DataFrame, store: DataFrame, without_id: str =
 
 
 def _links_of(text: Column, schema) -> Column:
-    return F.coalesce(F.from_json(strip_bom(text), schema).getField("linkedPlanServices"), F.array().cast(schema["linkedPlanServices"].dataType))
+    return F.coalesce(read_json(strip_bom(text), schema).getField("linkedPlanServices"), F.array().cast(schema["linkedPlanServices"].dataType))
 
 
 def patched_links(stored_doc: Column, patch_body: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlake.functions import non_empty, parse_json, strip_bom, z
+from planlake.functions.typed_json import read_json
 from planlake.functions.keys import number_in_order, previous_in_key
 from planlake.schemas import PLAN
 from planlake.sources.events import TOPIC_A, TOPIC_ANALYTICS, TOPICS_B, TYPES_B, is_object, value_text
@@ -47,7 +48,7 @@ def _iso(ts: Column) -> Column:
 def encode_plan_events(changes: DataFrame) -> DataFrame:
     """Dialect-A messages for a change log ``(plan_id, op, seq, ts, doc, request_id)``:
     ``request_id, topic, key, value, headers, event_type, services_count``."""
-    plan = F.from_json(strip_bom(F.col("doc")), PLAN)
+    plan = read_json(strip_bom(F.col("doc")), PLAN)
     event_type = F.when(F.col("op") == "create", F.lit(EVENT_TYPES_A["create"])).when(
         F.col("op") == "update", F.lit(EVENT_TYPES_A["update"])
     ).otherwise(F.lit(EVENT_TYPES_A["delete"]))
@@ -93,7 +94,7 @@ def encode_plan_events(changes: DataFrame) -> DataFrame:
 def encode_snapshot_events(changes: DataFrame) -> DataFrame:
     """Whole-plan messages: the index-queue ``{type, document}`` message and the
     dialect-B message (``eventType``, ``timestamp``, ``plan`` or ``planId``) with its topic."""
-    plan = F.from_json(strip_bom(F.col("doc")), PLAN)
+    plan = read_json(strip_bom(F.col("doc")), PLAN)
     qtype = F.when(F.col("op") == "delete", F.lit("DELETE")).otherwise(F.lit("PUT"))
     b_type = F.when(F.col("op") == "create", F.lit(TYPES_B["create"])).when(
         F.col("op") == "update", F.lit(TYPES_B["update"])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlake.functions import non_empty, strip_bom
+from planlake.functions.typed_json import read_json
 from planlake.operators import analytics as A
 from planlake.operators import documents as D
 from planlake.operators import events as E
@@ -113,7 +114,7 @@ def unify_change_log(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("dialect") == "B", F.to_json(F.col("b.plan"))).otherwise(F.col("body")).alias("doc"),
     )
     q = read_table(spark, root, "index_queue")
-    m = F.from_json(strip_bom(F.col("body")), QUEUE_MESSAGE)
+    m = read_json(strip_bom(F.col("body")), QUEUE_MESSAGE)
     queue = q.select("delivery_id", "enqueued_at", m.alias("m")).filter(
         F.col("m.type").isin("PUT", "DELETE") & non_empty(F.col("m.document.objectId"))
     ).select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlake.functions import non_empty, strip_bom
+from planlake.functions.typed_json import read_json
 from planlake.operators import search as X
 from planlake.plans import sql_text as S
 from planlake.schemas import QUEUE_MESSAGE
@@ -15,7 +16,7 @@ from planlake.sources.plans import PLAN_FIELDS, read_plans, read_table
 def queue_messages(spark: SparkSession, root: str) -> DataFrame:
     """Index-queue messages that parse: ``delivery_id, type, root_id`` and the document's plan fields."""
     q = read_table(spark, root, "index_queue")
-    m = F.from_json(strip_bom(F.col("body")), QUEUE_MESSAGE)
+    m = read_json(strip_bom(F.col("body")), QUEUE_MESSAGE)
     rows = q.select("delivery_id", "enqueued_at", m.alias("m")).filter(F.col("m").isNotNull())
     return rows.select(
         "delivery_id",

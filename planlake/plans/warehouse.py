@@ -18,13 +18,12 @@ from planlake.operators import views as V
 from planlake.operators import warehouse as W
 from planlake.plans import sql_text as S
 from planlake.plans.warehouse_load import load_warehouse
-from planlake.schemas import PLAN
 from planlake.session import new_run_dir
 from planlake.sources.changes import (
-    export_to_api_text,
     filter_plan_changes,
     is_json_object,
     latest_post_images,
+    plan_from_export,
     read_changes,
 )
 from planlake.sources.plans import PLAN_FIELDS, read_plans, read_table
@@ -215,7 +214,7 @@ def check_warehouse_constraints(spark: SparkSession, root: str) -> DataFrame:
 def latest_plan_cost(spark: SparkSession, root: str) -> DataFrame:
     """Newest cost record per plan over the change feed's post-images (by commit time)."""
     kept = filter_plan_changes(read_changes(spark, root)).filter(is_json_object(F.col("full_document")))
-    plan = F.from_json(export_to_api_text(F.col("full_document")), PLAN)
+    plan = plan_from_export(F.col("full_document"), legacy=False)
     rows = kept.select("change_id", "cluster_time", plan.alias("p")).filter(non_empty(F.col("p.objectId")))
     latest = rows.groupBy(F.col("p.objectId").alias("plan_id")).agg(
         F.max_by(F.struct("change_id", "cluster_time", "p"), F.struct("cluster_time", "change_id")).alias("w")

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from planlake.functions import parse_json, strip_bom
-
-NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
+from planlake.functions.typed_json import NUMERIC
 
 
 def _typed(v: Column, path: str, kind_prefix: str, target: str) -> Column:

@@ -3,16 +3,17 @@
 A stored plan is a row ``(doc_id, doc, written_at)`` whose ``doc`` is the JSON
 text of a plan document.  ``read_plans`` parses it once with the explicit
 ``PLAN`` schema: a field that is absent, null or of another JSON type reads as
-null, and the rest of the document is kept.  Catalyst prunes the JSON schema to
-the fields a query uses, so narrow reports only pay for what they read.
+null, and the rest of the document is kept.  Fields are checked one by one, so
+narrow reports only pay for those they read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlake.functions import non_empty, strip_bom
+from planlake.functions.typed_json import checked, parse_unchecked
 from planlake.schemas import PLAN
 
 PLAN_FIELDS = [f.name for f in PLAN.fields]
@@ -27,16 +28,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def parse_plan(text: Column) -> Column:
-    """JSON text (optionally behind a byte-order mark) to a ``PLAN`` struct."""
-    return F.from_json(strip_bom(text), PLAN)
-
-
 def with_plan_fields(df: DataFrame, text_col: str = "doc") -> DataFrame:
     """Add the plan document's top-level fields as columns."""
-    return df.withColumn("__plan", parse_plan(F.col(text_col))).select(
-        *[c for c in df.columns], *[F.col("__plan").getField(n).alias(n) for n in PLAN_FIELDS]
-    )
+    parsed = df.withColumn("__plan", parse_unchecked(strip_bom(F.col(text_col)), PLAN))
+    return parsed.select(*df.columns, *[checked(F.col("__plan")[f.name], f.dataType).alias(f.name) for f in PLAN.fields])
 
 
 def read_plans(spark: SparkSession, root: str, fmt: str = "parquet", **options: str) -> DataFrame:
