@@ -108,8 +108,8 @@ def monthly_metrics(plans: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- zero-filled plan rows
 
 
-def flatten_plans(plans: DataFrame) -> DataFrame:
-    """One flat row per stored plan with 'unknown' defaults and zero-filled costs."""
+def flatten_plans(plans: DataFrame, *also: str) -> DataFrame:
+    """One flat row per stored plan with 'unknown' defaults and zero-filled costs, and the columns named in ``also``."""
     ded, cop = z(_ded()), z(_cop())
     return plans.select(
         "doc_id",
@@ -121,6 +121,7 @@ def flatten_plans(plans: DataFrame) -> DataFrame:
         cop.alias("copay"),
         (ded + cop).alias("total_cost"),
         _services_count().alias("services_count"),
+        *also,
     )
 
 

@@ -244,6 +244,8 @@ def _rule(name: str, category: str, severity: str, passed: Column, ok: str, bad:
     )
 
 
+RULE_LIST = "array<struct<rule: string, category: string, severity: string>>"
+CHANGE_LIST = "array<struct<rule: string, category: string, severity: string, change: string>>"
 REQUIRED_TOP = ["objectId", "objectType", "planType", "creationDate", "_org"]
 
 
@@ -268,7 +270,7 @@ def builtin_rules(as_of: dt.date) -> list[Column]:
     return [
         _rule(
             "required_fields_present", "completeness", "critical", F.size(missing) == 0,
-            "All required fields present", F.concat(F.lit("Missing required fields: "), F.array_join(missing, ", ")),
+            "No required field is missing", F.concat(F.lit("Missing required fields: "), F.array_join(missing, ", ")),
         ),
         _rule("cost_shares_present", "completeness", "high", ded.isNotNull() & cop.isNotNull(),
               "Cost shares present", "Deductible and copay must both be numbers"),
@@ -309,6 +311,28 @@ def plan_rule_results(plans: DataFrame, as_of: dt.date, extra_rules: Sequence[Co
     return rule_results(plans, as_of, extra_rules).select("doc_id", F.inline("rules"))
 
 
+def quality_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rule failures that appeared or went away between two loads, both as ``rule_results`` gives them.
+
+    ``change`` is ``broken`` or ``mended`` for documents of both loads, ``added`` or ``removed`` for failures that came
+    or left with their document.
+    """
+
+    def failures(results: DataFrame, name: str) -> DataFrame:
+        failed = F.filter("rules", lambda r: r["passed"] == F.lit(False))
+        return results.select("doc_id", F.transform(failed, lambda r: F.struct(r["rule"], r["category"], r["severity"])).alias(name))
+
+    def only(here: str, there: str, changed: str, moved: str) -> Column:
+        """Failures of one load that the other lacks."""
+        missing = F.array_except(F.col(here), F.coalesce(there, F.array().cast(RULE_LIST)))
+        change = F.when(F.col(there).isNull(), moved).otherwise(changed)
+        labelled = F.transform(missing, lambda r: r.withField("change", change))
+        return F.coalesce(labelled, F.array().cast(CHANGE_LIST))
+
+    both = failures(before, "old").join(failures(after, "new"), "doc_id", "full")
+    return both.select("doc_id", F.inline(F.concat(only("new", "old", "broken", "added"), only("old", "new", "mended", "removed"))))
+
+
 def _category_counts(rules: Column, category: str) -> Column:
     def count(pred):
         return F.size(F.filter(rules, lambda x: (x["category"] == category) & pred(x)))

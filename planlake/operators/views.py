@@ -8,6 +8,8 @@ forced into a broadcast because it grows with the plans.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,6 +106,23 @@ def kpi_service_distribution(wh: dict[str, DataFrame]) -> DataFrame:
     return service_cost_analysis(wh).groupBy("service_name").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def dashboard_charts(wh: dict[str, DataFrame]) -> DataFrame:
+    """The dashboard's four charts in one table: ``chart, label, measure, value``."""
+    charts = [
+        ("kpi_total_plans", kpi_total_plans(wh), F.lit("all"), ["total_plans"]),
+        ("kpi_avg_costs_by_type", kpi_avg_costs_by_type(wh), F.col("plan_type_name"), ["avg_deductible", "avg_copay"]),
+        ("kpi_monthly_costs", kpi_monthly_costs(wh), F.col("month_name"), ["avg_deductible", "avg_copay"]),
+        ("kpi_service_distribution", kpi_service_distribution(wh), F.col("service_name"), ["row_count"]),
+    ]
+    rows = [
+        df.select(F.lit(name).alias("chart"), label.alias("label"), *[F.col(m).cast("double") for m in measures]).unpivot(
+            ["chart", "label"], measures, "measure", "value"
+        )
+        for name, df, label, measures in charts
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Labelled row counts of the given tables, in the given order."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]

@@ -67,17 +67,11 @@ def split_rejects(plans: DataFrame) -> DataFrame:
 
 def plans_to_load(plans: DataFrame) -> DataFrame:
     """The representing row of every plan, with its flat load fields and reject reason."""
-    rep = representing_rows(plans)
-    flat = flatten_plans(rep)
-    reason = F.when(~non_empty(F.col("__oid")), F.lit("missing objectId")).when(
+    flat = flatten_plans(representing_rows(plans), "objectId")
+    reason = F.when(~non_empty("objectId"), F.lit("missing objectId")).when(
         F.col("creation_date").isNull(), F.lit("unparseable creationDate")
     )
-    return (
-        flat.join(rep.select("doc_id", F.col("objectId").alias("__oid")), "doc_id")
-        .withColumn("reject_reason", reason)
-        .withColumnRenamed("plan_type", "plan_type_code")
-        .drop("__oid")
-    )
+    return flat.withColumn("reject_reason", reason).withColumnRenamed("plan_type", "plan_type_code").drop("objectId")
 
 
 def loadable(plans_with_reasons: DataFrame) -> DataFrame:
@@ -269,7 +263,8 @@ def scd2_versions(snapshots: DataFrame) -> DataFrame:
 
 def load_dim_plan_scd2(dim: DataFrame | None, plans: DataFrame, types: DataFrame, orgs: DataFrame, as_of: dt.date) -> DataFrame:
     """History mode for a batch load: a changed type or org expires the current
-    version on ``as_of`` and opens ``version + 1``; new plans open version 1."""
+    version on ``as_of`` (or on the day it took effect, if that is later) and opens
+    ``version + 1``; new plans open version 1."""
     if dim is None:
         return load_dim_plan_insert(None, plans, types, orgs)
     current = dim.filter("is_current")
@@ -277,9 +272,8 @@ def load_dim_plan_scd2(dim: DataFrame | None, plans: DataFrame, types: DataFrame
     changed = current.join(incoming, "plan_id").filter(
         ~F.struct("plan_type_code", "org_id").eqNullSafe(F.struct(F.col("__t"), F.col("__o")))
     )
-    expired = changed.select(*DIM_PLAN_COLS).withColumn("is_current", F.lit(False)).withColumn(
-        "expiration_date", F.lit(as_of)
-    )
+    changeover = F.greatest(F.lit(as_of), "effective_date")
+    expired = changed.select(*DIM_PLAN_COLS).withColumn("is_current", F.lit(False)).withColumn("expiration_date", changeover)
     opened = changed.select(
         "plan_id",
         F.col("__t").alias("plan_type_code"),
@@ -287,7 +281,7 @@ def load_dim_plan_scd2(dim: DataFrame | None, plans: DataFrame, types: DataFrame
         F.concat(F.col("__t"), F.lit(" Plan")).alias("plan_name"),
         (F.col("version") + 1).alias("version"),
         F.lit(True).alias("is_current"),
-        F.lit(as_of).alias("effective_date"),
+        changeover.alias("effective_date"),
         F.lit(None).cast("date").alias("expiration_date"),
     )
     top = dim.agg(F.coalesce(F.max("plan_key"), F.lit(0)).alias("__top"))
@@ -370,11 +364,11 @@ def build_fact_service_costs(services: DataFrame, plans: DataFrame, dim_plan: Da
     )
 
 
-def replace_facts(old: DataFrame | None, new: DataFrame, key: list[str]) -> DataFrame:
-    """Facts of the reloaded plans replace their earlier facts; other plans keep theirs."""
+def replace_facts(old: DataFrame | None, new: DataFrame, reloaded: DataFrame) -> DataFrame:
+    """Facts of the plan keys in ``reloaded`` are replaced, also by none; other plans keep theirs."""
     if old is None:
         return new
-    return old.join(new.select(*key).distinct(), key, "left_anti").unionByName(new)
+    return old.join(reloaded.select("plan_key"), "plan_key", "left_anti").unionByName(new)
 
 
 # ---------------------------------------------------------------- aggregates
@@ -621,11 +615,12 @@ def build_warehouse(plans: DataFrame, previous: dict[str, DataFrame] | None = No
     # of an expired history version stay on that version's key.
     old_facts = prev.get("fact_plan_costs") if keep_old_facts else None
     old_svc_facts = prev.get("fact_service_costs") if keep_old_facts else None
-    fact_plan = once("fact_plan", lambda: replace_facts(old_facts, build_fact_plan_costs(ok(), dim_plan()), ["plan_key"]))
+    new_facts = once("new_facts", lambda: build_fact_plan_costs(ok(), dim_plan()))
+    fact_plan = once("fact_plan", lambda: replace_facts(old_facts, new_facts(), new_facts()))
 
     def make_fact_svc():
         rep_links = services().join(ok().select("doc_id"), "doc_id", "left_semi")
-        return replace_facts(old_svc_facts, build_fact_service_costs(rep_links, ok(), dim_plan(), svc()), ["plan_key"])
+        return replace_facts(old_svc_facts, build_fact_service_costs(rep_links, ok(), dim_plan(), svc()), new_facts())
 
     fact_svc = once("fact_svc", make_fact_svc)
     return Warehouse(

@@ -16,6 +16,7 @@ from planlake.sources.plans import read_plans, read_table
 
 # The date quality rules compare creation dates against.
 AS_OF = dt.date(2025, 1, 1)
+NEXT_AS_OF = dt.date(2025, 2, 1)
 
 
 def _bodies(spark: SparkSession, root: str, methods: list[str]) -> DataFrame:
@@ -54,6 +55,12 @@ def validate_plans(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def quality_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Rules that plans newly break, or no longer do, in the next plan store."""
+    before = Q.rule_results(read_plans(spark, root), AS_OF)
+    return Q.quality_changes(before, Q.rule_results(read_plans(spark, root, table="plan_docs_next"), NEXT_AS_OF))
+
+
 def plan_quality_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Quality report per plan and rule category; the run's report is kept in a folder of its own."""
     out = f"{new_run_dir(spark, 'plan-quality')}/report"

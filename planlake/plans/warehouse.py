@@ -16,8 +16,9 @@ from planlake.functions import hash_key, non_empty, nz, parse_date, z
 from planlake.operators import analytics as A
 from planlake.operators import views as V
 from planlake.operators import warehouse as W
+from planlake.operators.prices import service_price_benchmark as _benchmark
 from planlake.plans import sql_text as S
-from planlake.plans.warehouse_load import load_warehouse
+from planlake.plans.warehouse_load import changed_facts, load_warehouse, read_warehouse
 from planlake.session import new_run_dir
 from planlake.sources.changes import (
     filter_plan_changes,
@@ -29,6 +30,8 @@ from planlake.sources.changes import (
 from planlake.sources.plans import PLAN_FIELDS, read_plans, read_table
 
 SNAPSHOT_DATE = dt.date(2025, 1, 1)
+# The day the next plan store is loaded.
+NEXT_LOAD_DATE = dt.date(2025, 2, 1)
 
 
 def warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -103,6 +106,40 @@ def load_dim_plan_insert(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _two_loads(spark: SparkSession, root: str) -> tuple[str, dict[str, DataFrame]]:
+    """A new warehouse after the loads of two successive plan stores, and its tables as the first load left them."""
+    target = new_run_dir(spark, "planlake-warehouse")
+    load_warehouse(read_plans(spark, root), target, dt.datetime.combine(SNAPSHOT_DATE, dt.time()))
+    first = read_warehouse(spark, target)
+    second = read_plans(spark, root, table="plan_docs_next")
+    load_warehouse(second, target, dt.datetime.combine(NEXT_LOAD_DATE, dt.time()), dim_plan_mode="scd2")
+    return target, first
+
+
+def load_dim_plan_scd2_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Plan versions after two loads: a plan that changed its type or organisation in between has a new one."""
+    target, _ = _two_loads(spark, root)
+    return read_warehouse(spark, target)["dim_plan"].select(
+        "plan_id", "version", "plan_type_code", "org_id", "effective_date", "expiration_date", "is_current"
+    )
+
+
+def reload_plan_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Plan cost facts of every plan version after two loads, and which load last changed each."""
+    target, first = _two_loads(spark, root)
+    now = read_warehouse(spark, target)
+    facts = now["fact_plan_costs"].drop("plan_type_code", "org_id", "plan_id")
+    changed = changed_facts(first["fact_plan_costs"], now["fact_plan_costs"]).select("plan_key", F.lit(2).alias("last_load"))
+    return now["dim_plan"].join(facts, "plan_key").join(changed, "plan_key", "left").select(
+        "plan_id", "version", "is_current", "plan_type_code", "org_id", "creation_date_key", "deductible", "copay",
+        "total_cost_shares", F.coalesce("last_load", F.lit(1)).alias("last_load"),
+    )
+
+
+def service_price_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    return _benchmark(warehouse(spark, root)["fact_service_costs"])
+
+
 def _snapshot_from_changes(changes: DataFrame) -> DataFrame:
     """Latest loadable post-image per plan from the change feed, as flat load rows."""
     latest = latest_post_images(changes)

@@ -34,10 +34,10 @@ def with_plan_fields(df: DataFrame, text_col: str = "doc") -> DataFrame:
     return parsed.select(*df.columns, *[checked(F.col("__plan")[f.name], f.dataType).alias(f.name) for f in PLAN.fields])
 
 
-def read_plans(spark: SparkSession, root: str, fmt: str = "parquet", **options: str) -> DataFrame:
-    """Full scan of the plan store: ``doc_id, doc, written_at`` plus the plan fields."""
+def read_plans(spark: SparkSession, root: str, fmt: str = "parquet", table: str = "plan_docs", **options: str) -> DataFrame:
+    """Full scan of a plan store: ``doc_id, doc, written_at`` plus the plan fields."""
     if fmt == "parquet":
-        raw = read_table(spark, root, "plan_docs")
+        raw = read_table(spark, root, table)
     else:
         raw = spark.read.format(fmt).options(**options).load(root)
     return with_plan_fields(raw.select("doc_id", "doc", "written_at"))
