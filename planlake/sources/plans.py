@@ -3,8 +3,7 @@
 A stored plan is a row ``(doc_id, doc, written_at)`` whose ``doc`` is the JSON
 text of a plan document.  ``read_plans`` parses it once with the explicit
 ``PLAN`` schema: a field that is absent, null or of another JSON type reads as
-null, and the rest of the document is kept.  Fields are checked one by one, so
-narrow reports only pay for those they read.
+null, and the rest of the document is kept.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlake.functions import non_empty, strip_bom
-from planlake.functions.typed_json import checked, parse_unchecked
+from planlake.functions.typed_json import read_json
 from planlake.schemas import PLAN
 
 PLAN_FIELDS = [f.name for f in PLAN.fields]
@@ -30,8 +29,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def with_plan_fields(df: DataFrame, text_col: str = "doc") -> DataFrame:
     """Add the plan document's top-level fields as columns."""
-    parsed = df.withColumn("__plan", parse_unchecked(strip_bom(F.col(text_col)), PLAN))
-    return parsed.select(*df.columns, *[checked(F.col("__plan")[f.name], f.dataType).alias(f.name) for f in PLAN.fields])
+    parsed = df.withColumn("__plan", read_json(strip_bom(F.col(text_col)), PLAN))
+    return parsed.select(*df.columns, *[F.col("__plan")[name].alias(name) for name in PLAN_FIELDS])
 
 
 def read_plans(spark: SparkSession, root: str, fmt: str = "parquet", table: str = "plan_docs", **options: str) -> DataFrame:
