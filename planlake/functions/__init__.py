@@ -14,6 +14,7 @@ from planlake.functions.columns import (
     parse_json,
     strip_bom,
     with_json_field,
+    with_value,
     utc_date,
     z,
 )
@@ -32,6 +33,7 @@ __all__ = [
     "parse_json",
     "strip_bom",
     "with_json_field",
+    "with_value",
     "utc_date",
     "z",
 ]

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planlake.functions import etag, non_empty, parse_json, strip_bom, with_json_field
+from planlake.functions import etag, non_empty, parse_json, strip_bom, with_json_field, with_value
 from planlake.operators.validation import validate_patch_schema, validate_plan_schema
 from planlake.schemas import PATCH, PLAN
 from planlake.sources.plans import representing_rows, with_plan_fields
@@ -82,7 +82,7 @@ def check_bodies(requests: DataFrame) -> DataFrame:
     oid = F.try_variant_get(parse_json(strip_bom(F.col("body"))), "$.objectId", "variant")
     # Only a JSON string counts as an id.
     body_id = F.when(F.schema_of_variant(oid) == "STRING", F.try_variant_get(oid, "$", "string"))
-    return out.withColumn("body_id", body_id).withColumn("body_ok", F.coalesce(F.col("body_ok"), F.lit(False)))
+    return with_value(out, "body_id", body_id).withColumn("body_ok", F.coalesce(F.col("body_ok"), F.lit(False)))
 
 
 def _earliest(requests: DataFrame, key: str) -> DataFrame:

@@ -19,6 +19,9 @@ from planlake.functions import non_empty, parse_date, parse_json, strip_bom, utc
 from planlake.schemas import VALID_PLAN_TYPES
 
 NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "DECIMAL")
+# JSON kinds by the first word of a Variant's schema.
+KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
+KINDS |= dict.fromkeys(NUMERIC_TYPES, "number")
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
@@ -49,19 +52,8 @@ _ERR = "struct<path:string,message:string>"
 
 def _kind(x: Column) -> Column:
     """JSON kind of a Variant: object, array, string, number, boolean, null; SQL null when absent."""
-    is_obj = F.try_variant_get(x, "$", "map<string,variant>").isNotNull()
-    is_arr = F.try_variant_get(x, "$", "array<variant>").isNotNull()
-    scalar = F.schema_of_variant(x)
-    return (
-        F.when(x.isNull(), F.lit(None))
-        .when(is_obj, F.lit("object"))
-        .when(is_arr, F.lit("array"))
-        .when(scalar == "STRING", F.lit("string"))
-        .when(scalar == "BOOLEAN", F.lit("boolean"))
-        .when(scalar == "VOID", F.lit("null"))
-        .when(F.regexp_extract(scalar, r"^([A-Z]+)", 1).isin(*NUMERIC_TYPES), F.lit("number"))
-        .otherwise(F.lower(scalar))
-    )
+    return F.try_element_at(F.create_map(*[F.lit(text) for pair in KINDS.items() for text in pair]),
+                            F.regexp_extract(F.schema_of_variant(x), r"^[A-Z]+", 0))
 
 
 def _err(path: Column, message: str) -> Column:
@@ -94,19 +86,18 @@ def _check_object(x: Column, path: Column, spec: dict) -> Column:
             else:
                 elems = F.try_variant_get(val, "$", "array<variant>")
                 inner = F.flatten(F.transform(elems, _element_check(kpath, sub)))
-            check = F.when(k.isNull(), _err(kpath, "is required")).when(k != shape, _err(kpath, f"must be an {shape}")).otherwise(inner)
+            check = F.when(k == shape, inner).when(k.isNull(), _err(kpath, "is required")).otherwise(_err(kpath, f"must be an {shape}"))
         elif kind == "date":
             s = F.try_variant_get(val, "$", "string")
             bad_date = ~F.coalesce(s.rlike(ISO_DATE) & F.try_to_date(s, "yyyy-MM-dd").isNotNull(), F.lit(False))
             check = (
-                F.when(k.isNull(), _err(kpath, "is required"))
-                .when(k != "string", _err(kpath, "must be a string"))
-                .when(bad_date, _err(kpath, "must be a yyyy-MM-dd date"))
-                .otherwise(_no_errors())
+                F.when(k == "string", F.when(bad_date, _err(kpath, "must be a yyyy-MM-dd date")).otherwise(_no_errors()))
+                .when(k.isNull(), _err(kpath, "is required"))
+                .otherwise(_err(kpath, "must be a string"))
             )
         else:
-            check = F.when(k.isNull(), _err(kpath, "is required")).when(k != kind, _err(kpath, f"must be a {kind}")).otherwise(
-                _no_errors()
+            check = F.when(k == kind, _no_errors()).when(k.isNull(), _err(kpath, "is required")).otherwise(
+                _err(kpath, f"must be a {kind}")
             )
         parts.append(check)
     return F.concat(*parts)

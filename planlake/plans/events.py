@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planlake.functions import non_empty, strip_bom
+from planlake.functions import non_empty, strip_bom, with_value
 from planlake.functions.typed_json import read_json
 from planlake.operators import analytics as A
 from planlake.operators import documents as D
@@ -115,7 +115,7 @@ def unify_change_log(spark: SparkSession, root: str) -> DataFrame:
     )
     q = read_table(spark, root, "index_queue")
     m = read_json(strip_bom(F.col("body")), QUEUE_MESSAGE)
-    queue = q.select("delivery_id", "enqueued_at", m.alias("m")).filter(
+    queue = with_value(q, "m", m).filter(
         F.col("m.type").isin("PUT", "DELETE") & non_empty(F.col("m.document.objectId"))
     ).select(
         F.lit("queue").alias("source"),
@@ -126,8 +126,8 @@ def unify_change_log(spark: SparkSession, root: str) -> DataFrame:
         F.to_json(F.col("m.document")).alias("doc"),
     )
     ch = read_changes(spark, root).filter(F.col("operation_type").isin(*CHANGE_OPS, "delete"))
-    doc = export_to_api_text(F.col("full_document"))
-    changes = ch.select(
+    doc = F.col("doc")
+    changes = with_value(ch, "doc", export_to_api_text(F.col("full_document"))).select(
         F.lit("database").alias("source"),
         F.coalesce(F.get_json_object(doc, "$.objectId"), F.col("document_key._id")).alias("plan_id"),
         F.when(F.col("operation_type") == "insert", F.lit("create"))
@@ -136,7 +136,7 @@ def unify_change_log(spark: SparkSession, root: str) -> DataFrame:
         .alias("op"),
         F.col("change_id").alias("seq"),
         F.col("cluster_time").alias("ts"),
-        doc.alias("doc"),
+        doc,
     )
     return api.unionByName(events).unionByName(queue).unionByName(changes)
 

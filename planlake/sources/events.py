@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planlake.functions import parse_json
+from planlake.functions import parse_json, with_value
 from planlake.functions.typed_json import read_json
 from planlake.schemas import EVENT_A, EVENT_B
 from planlake.sources.plans import read_table
@@ -73,15 +73,14 @@ def decode_plan_events(records: DataFrame) -> DataFrame:
     recs = records.filter(F.col("topic").isin(TOPIC_A, *TOPICS_B)).dropDuplicates(RECORD_KEY)
     text = value_text()
     is_a = F.col("topic") == F.lit(TOPIC_A)
-    rows = recs.select(
-        *RECORD_KEY,
-        "timestamp",
+    parsed = F.struct(
         text.alias("body"),
         is_object(text).alias("__obj"),
         header("event-type").alias("header_type"),
         F.when(is_a, read_json(text, EVENT_A)).alias("a"),
         F.when(~is_a, read_json(text, EVENT_B)).alias("b"),
     )
+    rows = with_value(recs, "__parsed", parsed).select(*RECORD_KEY, "timestamp", "__parsed.*")
     body_type = F.when(is_a, F.col("a.eventType")).otherwise(F.col("b.eventType"))
     op_a = F.coalesce(_case(F.coalesce(F.col("header_type"), F.col("a.eventType")), TYPES_A), F.lit("unknown"))
     op_b = _case(F.col("topic"), TOPICS_B)
