@@ -1,6 +1,7 @@
 """Costly steps run once: parsing, warehouse tables, charts; all plans are made up for the test."""
 
 from planlake.functions import non_empty
+from planlake.functions.joins import broadcast_if_small
 from planlake.operators import warehouse as W
 from tests.helpers import link, plan, plans
 
@@ -31,3 +32,9 @@ def test_warehouse_tables_are_built_from_stored_ones(spark, tmp_path):
     assert len(sources) == len(stored)
     assert sources["agg_monthly_service_costs"] == {"fact_service_costs", "fact_plan_costs"}
     assert sources["agg_daily_plan_costs"] == {"fact_plan_costs"}
+
+
+def test_only_small_lookups_are_broadcast(spark):
+    small, large = (broadcast_if_small(spark.range(n)) for n in (1_000, 150_000))
+    assert "strategy=broadcast" in small._jdf.logicalPlan().toString()
+    assert "strategy=broadcast" not in large._jdf.logicalPlan().toString()
