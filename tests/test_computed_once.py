@@ -3,6 +3,7 @@
 from planlake.functions import non_empty
 from planlake.functions.joins import broadcast_if_small
 from planlake.operators import warehouse as W
+from planlake.streaming import jobs as J
 from tests.helpers import link, plan, plans
 
 
@@ -38,3 +39,17 @@ def test_only_small_lookups_are_broadcast(spark):
     small, large = (broadcast_if_small(spark.range(n)) for n in (1_000, 150_000))
     assert "strategy=broadcast" in small._jdf.logicalPlan().toString()
     assert "strategy=broadcast" not in large._jdf.logicalPlan().toString()
+
+
+def test_charts_come_from_the_refreshed_warehouse(spark, tmp_path, monkeypatch):
+    loads = []
+    to_load = W.plans_to_load
+    monkeypatch.setattr(W, "plans_to_load", lambda rows: loads.append(1) or to_load(rows))
+    text = '{"objectId":"plan-a","planType":"hmo","_org":"example.org","creationDate":"2024-01-01"}'
+    rows = spark.sql("SELECT '01' change_id, 'insert' operation_type, named_struct('_id', 'a') document_key, "
+                     f"'{text}' full_document, timestamp'2024-01-01' cluster_time")
+    rows.write.parquet(f"{tmp_path}/changes")
+    changes = J.read_stream(spark, f"{tmp_path}/changes")
+    state = J.refresh_warehouse_stream(changes, f"{tmp_path}/sink", f"{tmp_path}/checkpoint", charts=True)
+    assert state.latest(spark, "charts").where("chart = 'kpi_total_plans'").first().value == 1
+    assert len(loads) == 1
