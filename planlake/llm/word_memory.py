@@ -40,10 +40,7 @@ class WordMemory(dict):
 
     def missing(self, words: set) -> list:
         """Those of ``words`` that must be worked out; the others are ready in this dict."""
-        new = []
-        for word in words.difference(self):
-            if word in self.before:
-                self[word] = self.before[word]
-            else:
-                new.append(word)
-        return new
+        new = words.difference(self)
+        again = new.intersection(self.before)
+        self.update((word, self.before[word]) for word in again)
+        return [*(new - again)]

@@ -27,6 +27,23 @@ def test_ids_match_the_library(library):
     assert [np.frombuffer(b, "<u4").tolist() for b in WordIds(PATH).encode(texts)] == expected
 
 
+def test_western_texts_match_the_library(library):
+    rng = random.Random(5)
+    characters = [chr(c) for c in range(32, 256)] + list("aeinrst ÀÉÿß.,'&") * 12
+    texts = ["".join(rng.choice(characters) for _ in range(rng.randrange(1, 60))) for _ in range(3000)]
+    texts += ["Él ÇA. À, it's&&& x&&&'s Σ", "ΟΔΟΣ. Été&&&", "<|ENDOFTEXT|> End"]
+    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(b, "<u4").tolist() for b in WordIds(PATH).encode(texts)] == expected
+
+
+def test_words_of_letters_and_marks_need_no_normaliser():
+    words, asked = WordIds(PATH), []
+    normalize = words.normalize
+    words.normalize = lambda word: asked.append(word) or normalize(word)
+    list(words.encode(["Une Été the end&&& (x) don't 12"]))
+    assert sorted(w for w in asked if w) == ["(x)", "12", "don't"]
+
+
 def fewest(lengths, capacity):
     """Fewest sequences by trying every partition."""
     best = len(lengths)
