@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planlake.llm.key_bits import split_by_keys
 from planlake.llm.storage import read_table, stored
 
 BLOCK_BITS = 18  # a block has at most 2**18 rows
-START_BITS = 20  # at most 2**20 fingerprint starts are broadcast
 OWNER_ROWS = 1 << 20  # fingerprints that one owner is meant to hold
 
 
@@ -113,12 +113,10 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     blocks = rows.select("row", F.shiftright("row", BLOCK_BITS).alias("block"), "fingerprint")
     suspects = stored(rows.join(_marked_rows(blocks), "row").drop("block"), "suspects")
 
-    # The scan drops texts whose fingerprint starts like no marked one, so they are never shuffled.
-    start = lambda fingerprint: F.shiftrightunsigned(fingerprint, 64 - START_BITS)
-    starts = F.broadcast(suspects.select(start("fingerprint").alias("start")).distinct())
-    fetched = docs.select("doc_id", text.alias("text"))
-    equal = fetched.join(starts, start(F.xxhash64("text")) == F.col("start"), "left_semi").groupBy("text")
-    classes = equal.agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    # The scan drops nearly all texts without a marked fingerprint, so they are never shuffled.
+    fetched = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("fingerprint"))
+    equal, _ = split_by_keys(fetched, suspects, "fingerprint")
+    classes = equal.groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     classes = classes.where("group_size > 1").select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
     stays = suspects.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "row"))["row"].alias("keep_row"))
     classes = stored(classes.join(stays, "text_sha256"), "equal-texts")
@@ -137,11 +135,13 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     found = stored(found.agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n")), "decisions").alias("f")
     digest = F.sha2(F.coalesce("d.text", F.lit("")), 256)
     same = F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")) & (digest == F.col("f.text_sha256"))
-    rest = docs.alias("d").join(found.where("NOT kept OR n > 1"), same, "left_anti")
+    wrong = found.where("NOT kept OR n > 1")
+    checked, rest = split_by_keys(docs, wrong, "doc_id")
+    rest = rest.union(checked.alias("d").join(wrong, same, "left_anti"))
     repeated = found.where("kept AND n > 1")
     if repeated.isEmpty():
         return rest
-    return rest.union(docs.alias("d").join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return rest.union(checked.alias("d").join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def equal_text_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planlake.llm.components import LocalForest, connected_components
+from planlake.llm.key_bits import split_by_keys
 from planlake.llm.storage import read_table, stored
 
 HALF_BITS = 32
@@ -163,7 +164,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int
     rows, groups = _grouped(texts, shingle_words, max_bits)
     order = F.struct(F.col("doc_id.doc_id").isNull(), "doc_id")
     kept = rows.join(groups, "fingerprint").groupBy("component").agg(F.min_by("doc_id.number", order).alias("number"))
-    return source.join(stored(kept.select("number"), "kept-documents"), "number", "left_semi").select("doc.*")
+    dropped = stored(rows.select("doc_id.number").join(kept, "number", "left_anti"), "dropped-documents")
+    checked, rest = split_by_keys(source, dropped, "number")
+    return rest.union(checked.join(dropped, "number", "left_anti").select(source.columns)).select("doc.*")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
